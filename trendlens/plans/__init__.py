@@ -17,10 +17,17 @@ def check_sql(name: str) -> str:
     where a statement names them as ``{fragment}``.
     """
     text = (_HERE / "sql" / f"{name}.sql").read_text()
-    for frag in sorted((_HERE / "sql").glob("_*.sql")):
-        key = "{" + frag.stem[1:] + "}"
-        if key in text:
-            text = text.replace(key, frag.read_text().strip().rstrip(";"))
+    fragments = {
+        "{" + frag.stem[1:] + "}": frag.read_text().strip().rstrip(";")
+        for frag in (_HERE / "sql").glob("_*.sql")
+    }
+    changed = True
+    while changed:
+        changed = False
+        for key, body in fragments.items():
+            if key in text:
+                text = text.replace(key, body)
+                changed = True
     return text
 
 
