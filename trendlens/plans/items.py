@@ -76,3 +76,61 @@ def window_end_text(spark: SparkSession, base_dir: str, zone: str = "UTC") -> Da
 
     ends = item_window_counts(spark, base_dir).select("window_end").distinct()
     return ends.select("window_end", format_instant(F.col("window_end"), zone).alias("text"))
+
+
+# Spark SQL over the registered behavior view: counts per item and sliding
+# hour, grouped on Spark's event-time window.
+ITEM_WINDOW_COUNTS_SQL = """
+SELECT window.end AS window_end, item_id, count(item_id) AS cnt
+FROM {view}
+WHERE behavior = 'pv' AND item_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY item_id, window(event_time, '1 hour', '5 minutes')
+"""
+
+# Rank any (window_end, item_id, cnt) relation and keep the top 5 per window.
+RANK_ITEMS_SQL = """
+SELECT window_end, item_id, cnt, row_num
+FROM (
+    SELECT window_end, item_id, cnt,
+           row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS row_num
+    FROM {counts}
+)
+WHERE row_num <= 5
+"""
+
+
+def item_window_counts_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views per item and sliding hour, as one SQL statement over the behavior view."""
+    from trendlens.sources.views import register_behavior_view
+
+    view = register_behavior_view(read_table(spark, base_dir, "user_behavior"))
+    return spark.sql(ITEM_WINDOW_COUNTS_SQL.format(view=view))
+
+
+def hot_items_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hot-items ranking as one SQL statement over the behavior view."""
+    from trendlens.sources.views import register_behavior_view
+
+    view = register_behavior_view(read_table(spark, base_dir, "user_behavior"))
+    counts = "(" + ITEM_WINDOW_COUNTS_SQL.format(view=view) + ")"
+    return spark.sql(RANK_ITEMS_SQL.format(counts=counts))
+
+
+def hot_items_chained_views(
+    spark: SparkSession, base_dir: str, counts_view: str = "item_window_counts"
+) -> DataFrame:
+    """Hot items in two stages: counts published as a named view, ranked by SQL."""
+    counts = item_window_counts_of(read_table(spark, base_dir, "user_behavior"))
+    counts.createOrReplaceTempView(counts_view)
+    return spark.sql(RANK_ITEMS_SQL.format(counts=counts_view))
+
+
+def hot_items_from_log(spark: SparkSession, base_dir: str, mode: str = "lenient") -> DataFrame:
+    """Hot items straight from the raw behavior feed: parse, validate, count, rank.
+
+    Malformed lines are set aside (``mode='strict'`` fails on them instead).
+    """
+    from trendlens.sources.behavior_feed import behavior_events
+
+    events = behavior_events(read_table(spark, base_dir, "behavior_log"), mode)
+    return hot_items_of(events)
