@@ -42,3 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/trendlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` (and parents) on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop_path)
+    return path

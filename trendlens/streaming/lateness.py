@@ -1,0 +1,20 @@
+"""What a watermarked stream dropped, compared with the batch answer."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def dropped_by_stream(full: DataFrame, streamed: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows (window_end, keys, cnt, emitted_cnt, dropped) where the stream counted less.
+
+    ``full`` holds the batch counts, ``streamed`` what the stream emitted;
+    a window the stream never emitted has ``emitted_cnt`` 0.
+    """
+    on = ["window_end", *keys]
+    joined = full.join(streamed.withColumnRenamed("cnt", "emitted_cnt"), on, "left")
+    emitted = F.coalesce(F.col("emitted_cnt"), F.lit(0)).cast("bigint")
+    return joined.select(
+        *on, "cnt", emitted.alias("emitted_cnt"), (F.col("cnt") - emitted).alias("dropped")
+    ).where(F.col("dropped") > 0)
