@@ -53,7 +53,7 @@ def test_counts_and_ranks_of_the_fixture(fixture_rows):
 def test_pane_and_expand_plans_agree(spark, data_root):
     from trendlens.sources.tables import read_table
 
-    views = item_views(read_table(spark, f"{data_root}/sf0.01", "user_behavior"))
+    views = item_views(read_table(spark, f"{data_root}/sf0.001", "user_behavior"))
     for window in [ITEM_HOUR, SlidingWindow(600, 5), SlidingWindow(300, 60)]:
         pane = sliding_counts(views, ["item_id"], "ts_s", window, method="pane")
         expand = sliding_counts(views, ["item_id"], "ts_s", window, method="expand")

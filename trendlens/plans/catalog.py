@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trendlens.plans import analytics, ingest, items, movement, pages, sketches, timeliness
+from trendlens.plans import analytics, ingest, items, learning, movement, pages, sketches, tables, timeliness
 
 JOBS = {
     # ingest and audits
@@ -64,4 +64,10 @@ JOBS = {
     "approx_hot_pages": sketches.approx_hot_pages,
     "approx_item_visitors_daily": sketches.approx_item_visitors_daily,
     "approx_page_visitors_hourly": sketches.approx_page_visitors_hourly,
+    # stored tables
+    "hot_items_backfill_write": tables.hot_items_backfill_write,
+    "hot_items_incremental_upsert": tables.hot_items_incremental_upsert,
+    # learned forecasts
+    "item_view_forecast": learning.item_view_forecast,
+    "buy_propensity": learning.buy_propensity,
 }

@@ -13,13 +13,14 @@ from trendlens.operators.ranking import top_n_by_count
 from trendlens.operators.windows import ITEM_HOUR
 from trendlens.plans.items import hot_items, item_window_counts
 
-SLIDE = F.expr(f"INTERVAL {ITEM_HOUR.slide_s} SECONDS")
+def _one_slide_later(ts):
+    return F.timestamp_seconds(F.unix_seconds(ts) + F.lit(ITEM_HOUR.slide_s))
 
 
 def _previous(ranked: DataFrame) -> DataFrame:
     """Hot-items rows re-keyed to the window that follows theirs."""
     return ranked.select(
-        (F.col("window_end") + SLIDE).alias("window_end"),
+        _one_slide_later(F.col("window_end")).alias("window_end"),
         "item_id",
         F.col("row_num").alias("prev_row_num"),
     )
