@@ -8,7 +8,7 @@ from tests.helpers import lines_frame
 from trendlens.functions.predicates import is_static_asset
 from trendlens.plans.pages import (
     HOT_PAGES_SQL,
-    PAGE_WINDOW_COUNTS_SQL,
+    page_window_counts_text,
     hot_pages_of,
 )
 from trendlens.sources.access_feed import access_requests
@@ -45,7 +45,7 @@ def test_filtered_top_3(spark):
 def test_unfiltered_sql_top_5(spark):
     requests = access_requests(lines_frame(spark, "a.log", FIXTURE), "lenient")
     requests.createOrReplaceTempView("fixture_requests")
-    counts = PAGE_WINDOW_COUNTS_SQL.format(view="fixture_requests")
+    counts = page_window_counts_text(spark, "fixture_requests")
     ranked = spark.sql(HOT_PAGES_SQL.format(counts=counts))
     assert ranked.count() == 601
     assert ranking(ranked, 1431828315) == [

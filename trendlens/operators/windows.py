@@ -16,7 +16,12 @@ Two plans compute the same counts:
   one pane collapse to one row before the fan-out, so a key with many events
   per pane (a crawler, the home page) costs one row per pane, not one per
   event ("No Pane, No Gain", Li et al., SIGMOD Record 2005).  It needs the
-  slide to divide the size.
+  slide to divide the size.  The pane counts are hash-partitioned by key
+  with an explicit partition count: the fan-out then runs on every core
+  (adaptive execution would otherwise size partitions for the small pane
+  table, not for the 120-fold rows), and the per-window sum needs no second
+  shuffle.  A key holds at most one row per pane, so even the heaviest key
+  is bounded by the time span, not by its events.
 
 ``auto`` uses panes for large fan-outs, where they pay for the extra
 aggregation.
@@ -33,6 +38,23 @@ from pyspark.sql import functions as F
 PANE_FANOUT_THRESHOLD = 24
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` into the session's shuffle partitions."""
+    if not cols:
+        return df
+    return df.repartition(shuffle_partitions(df), *cols)
+
+
+def floor_div(t: Column, d: int) -> Column:
+    """floor(t / d) for integer seconds, exact and without floating point."""
+    t = t.cast("bigint")
+    return ((t - F.pmod(t, F.lit(d))) / F.lit(d)).cast("bigint")
+
+
 @dataclass(frozen=True)
 class SlidingWindow:
     """Window size and slide in seconds."""
@@ -53,11 +75,15 @@ class SlidingWindow:
     def aligned(self) -> bool:
         return self.size_s % self.slide_s == 0
 
+    def pane(self, t: Column) -> Column:
+        """Index of the slide-sized pane holding ``t``: floor(t / slide), in integers."""
+        return floor_div(t, self.slide_s)
+
     def first_end_index(self, t: Column) -> Column:
-        return F.floor(t / F.lit(self.slide_s)) + F.lit(1)
+        return self.pane(t) + F.lit(1)
 
     def last_end_index(self, t: Column) -> Column:
-        return F.floor((t + F.lit(self.size_s)) / F.lit(self.slide_s))
+        return floor_div(t + F.lit(self.size_s), self.slide_s)
 
     def end_indexes(self, t: Column) -> Column:
         """Array of the window-end indexes (end / slide) of an event at ``t``."""
@@ -103,8 +129,9 @@ def sliding_counts(
     if method == "pane":
         if not window.aligned:
             raise ValueError("the pane plan needs a slide that divides the size")
-        panes = rows.groupBy(*keys, F.floor(t / F.lit(window.slide_s)).alias("pane")).agg(
-            F.count(F.lit(1)).alias("_c")
+        panes = spread_by(
+            rows.groupBy(*keys, window.pane(t).alias("pane")).agg(F.count(F.lit(1)).alias("_c")),
+            keys,
         )
         fanned = panes.select(
             *keys,
@@ -141,9 +168,12 @@ def sliding_distinct_counts(
     """
     t = _time(time_s)
     rows = df.where(t.isNotNull())
-    per_pane = rows.groupBy(
-        *keys, F.floor(t / F.lit(window.slide_s)).alias("pane"), distinct_col
-    ).agg(F.count(F.lit(1)).alias("_c"))
+    per_pane = spread_by(
+        rows.groupBy(*keys, window.pane(t).alias("pane"), distinct_col).agg(
+            F.count(F.lit(1)).alias("_c")
+        ),
+        keys,
+    )
     if window.aligned:
         ends = F.sequence(F.col("pane") + F.lit(1), F.col("pane") + F.lit(window.fanout))
     else:

@@ -20,6 +20,7 @@ from trendlens.operators.windows import (
     SlidingWindow,
     sliding_counts,
     sliding_distinct_counts,
+    spread_by,
 )
 from trendlens.plans.items import hot_items_of, item_views, item_window_counts_of
 from trendlens.plans.pages import requests_of, with_seconds
@@ -128,11 +129,12 @@ def page_window_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     window = PAGE_TEN_MINUTES
     req = with_seconds(requests_of(spark, base_dir))
-    per_pane = req.groupBy(
-        F.floor(F.col("ts_s") / F.lit(window.slide_s)).alias("pane"), "url"
-    ).agg(
-        F.count(F.lit(1)).alias("r"),
-        F.count(F.when(is_page_request("method", "url"), 1)).alias("p"),
+    per_pane = spread_by(
+        req.groupBy(window.pane(F.col("ts_s")).alias("pane"), "url").agg(
+            F.count(F.lit(1)).alias("r"),
+            F.count(F.when(is_page_request("method", "url"), 1)).alias("p"),
+        ),
+        ["pane", "url"],
     )
     fanned = per_pane.select(
         "url", "r", "p",

@@ -104,10 +104,12 @@ def hot_ips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Spark SQL over the registered request view.  Windows are written with pane
 # arithmetic: requests are counted per URL and 5-second pane, and each pane
-# count is spread over the 120 windows that contain it.
+# count is spread over the 120 windows that contain it.  The pane counts are
+# repartitioned by URL ({partitions} partitions) so the fan-out uses every
+# core and the per-window sum needs no further shuffle.
 PAGE_WINDOW_COUNTS_SQL = """
 WITH panes AS (
-    SELECT url, floor(ts_ms / 5000) AS pane, count(*) AS c
+    SELECT /*+ REPARTITION({partitions}, url) */ url, floor(ts_ms / 5000) AS pane, count(*) AS c
     FROM {view}
     GROUP BY url, floor(ts_ms / 5000)
 ), windows AS (
@@ -132,14 +134,20 @@ WHERE row_num <= 5
 """
 
 
+def page_window_counts_text(spark: SparkSession, view: str) -> str:
+    """The per-URL window-count statement over ``view``."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return PAGE_WINDOW_COUNTS_SQL.format(view=view, partitions=partitions)
+
+
 def page_window_counts_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """All requests per URL and 10-minute window sliding by 5 s, with bounds, in SQL."""
     view = register_request_view(requests_of(spark, base_dir), "access_requests")
-    return spark.sql(PAGE_WINDOW_COUNTS_SQL.format(view=view))
+    return spark.sql(page_window_counts_text(spark, view))
 
 
 def hot_pages_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 URLs over all requests per window, with bounds and rank, in SQL."""
     view = register_request_view(requests_of(spark, base_dir), "access_requests")
-    counts = PAGE_WINDOW_COUNTS_SQL.format(view=view)
+    counts = page_window_counts_text(spark, view)
     return spark.sql(HOT_PAGES_SQL.format(counts=counts))

@@ -11,15 +11,37 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow scan at least the session's parallelism.
+
+    A table stored as few large row groups scans in few tasks, and every
+    per-row step after it (parsing, the window fan-out, partial aggregation)
+    would run on those few cores.  When the scan yields fewer partitions than
+    the default parallelism, rows are dealt round-robin to that many
+    partitions by a hash of the whole row (deterministic on retry, no sort;
+    only exact copies share a partition).  Wide scans -- any table of real
+    size -- are left alone, so this adds no shuffle at scale.  Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    from pyspark.sql import functions as F
+
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, F.xxhash64(*df.columns))
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, widen: bool = True) -> DataFrame:
     """Read table ``name`` from ``base_dir``.
 
     Known tables are read with their declared schema, so a file with a
     drifting schema fails loudly instead of changing types downstream.
-    Column pruning and filters reach the Parquet scan.
+    Column pruning and filters reach the Parquet scan.  ``widen`` spreads a
+    scan narrower than the session's parallelism (see ``spread``).
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if widen else df

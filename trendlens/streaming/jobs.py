@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlens.functions.predicates import is_page_request, is_page_view
 from trendlens.operators.ranking import top_n_by_count
@@ -167,14 +167,11 @@ def _view_key() -> Column:
 # --- sinks --------------------------------------------------------------------
 
 
-def _start(df: DataFrame, layout: Layout, name: str, **options) -> StreamingQuery:
-    writer = (
-        df.writeStream.option("checkpointLocation", layout.path(f"checkpoint_{name}"))
-        .trigger(processingTime=layout.poll)
-    )
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    return writer
+def _writer(df: DataFrame, layout: Layout, name: str) -> DataStreamWriter:
+    """A stream writer with the job's checkpoint folder and poll interval."""
+    return df.writeStream.option(
+        "checkpointLocation", layout.path(f"checkpoint_{name}")
+    ).trigger(processingTime=layout.poll)
 
 
 def _start_ranked(counts: DataFrame, layout: Layout, key: str, n: int, name: str) -> StreamingQuery:
@@ -187,13 +184,13 @@ def _start_ranked(counts: DataFrame, layout: Layout, key: str, n: int, name: str
         )
         write_batch(ranked, out, batch_id)
 
-    return _start(counts, layout, name).outputMode("append").foreachBatch(for_each_batch(rank)).start()
+    return _writer(counts, layout, name).outputMode("append").foreachBatch(for_each_batch(rank)).start()
 
 
 def _start_counts(counts: DataFrame, layout: Layout, name: str) -> StreamingQuery:
     """Append closed-window counts to an exactly-once Parquet file sink."""
     return (
-        _start(counts, layout, name)
+        _writer(counts, layout, name)
         .outputMode("append")
         .format("parquet")
         .option("path", layout.path(name))
@@ -222,7 +219,7 @@ def _start_reports(counts: DataFrame, layout: Layout, key: str, n: int, render,
         finally:
             reports.unpersist()
 
-    return _start(counts, layout, name).outputMode("append").foreachBatch(for_each_batch(report)).start()
+    return _writer(counts, layout, name).outputMode("append").foreachBatch(for_each_batch(report)).start()
 
 
 # --- behavior jobs ----------------------------------------------------------------
@@ -310,7 +307,7 @@ def start_hot_items_sql(spark, landing, work_dir, files_per_trigger=None, poll:
         finally:
             batch.sparkSession.catalog.dropTempView(name)
 
-    q = _start(counts, layout, "hot_items_sql").outputMode("append").foreachBatch(
+    q = _writer(counts, layout, "hot_items_sql").outputMode("append").foreachBatch(
         for_each_batch(upsert)
     ).start()
     return [q]
@@ -360,7 +357,7 @@ def _start_line_split(
         finally:
             parsed.unpersist()
 
-    return _start(raw, layout, name).foreachBatch(for_each_batch(split)).start()
+    return _writer(raw, layout, name).foreachBatch(for_each_batch(split)).start()
 
 
 def _typed_requests(parsed: DataFrame) -> DataFrame:
@@ -452,7 +449,7 @@ def start_hot_pages_sql(spark, landing, work_dir, files_per_trigger=None, view:
         finally:
             batch.sparkSession.catalog.dropTempView(name)
 
-    q = _start(counts, layout, "hot_pages_sql").outputMode("append").foreachBatch(
+    q = _writer(counts, layout, "hot_pages_sql").outputMode("append").foreachBatch(
         for_each_batch(upsert)
     ).start()
     return [q]
