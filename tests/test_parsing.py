@@ -101,3 +101,16 @@ def test_every_line_lands_exactly_once(spark, data_root):
         both = kept.unionAll(bad)
         assert both.count() == lines.count()
         assert both.exceptAll(lines.select("file_name", "line_no")).count() == 0
+
+
+def test_ingest_writes_typed_rows_and_quarantine(spark, data_root, tmp_folder):
+    from trendlens.plans.ingest import write_ingest
+
+    lines = read_table(spark, f"{data_root}/odd", "behavior_log")
+    typed, bad = behavior_events(lines, "lenient"), behavior_quarantine(lines)
+    write_ingest(typed, bad, tmp_folder + "/events", tmp_folder + "/quarantine")
+    write_ingest(typed, bad, tmp_folder + "/events", tmp_folder + "/quarantine")
+    events = spark.read.parquet(tmp_folder + "/events")
+    quarantined = spark.read.parquet(tmp_folder + "/quarantine")
+    assert events.count() + quarantined.count() == lines.count()
+    assert events.schema["event_time"].dataType.typeName() == "timestamp"

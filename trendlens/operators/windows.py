@@ -168,11 +168,15 @@ def sliding_distinct_counts(
     """
     t = _time(time_s)
     rows = df.where(t.isNotNull())
+    # Partitioned by key and value: a hot key with many distinct values is
+    # spread over all partitions, and one (key, value) holds at most one row
+    # per pane.  Counting distinct values per (key, window) then needs one
+    # shuffle of partial counts by (key, window).
     per_pane = spread_by(
         rows.groupBy(*keys, window.pane(t).alias("pane"), distinct_col).agg(
             F.count(F.lit(1)).alias("_c")
         ),
-        keys,
+        [*keys, distinct_col],
     )
     if window.aligned:
         ends = F.sequence(F.col("pane") + F.lit(1), F.col("pane") + F.lit(window.fanout))

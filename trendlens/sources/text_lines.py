@@ -32,8 +32,19 @@ def read_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -
     return number_lines(raw)
 
 
+# Most splits whose offsets are broadcast to the line rows (about 100 bytes
+# each); beyond it the offsets are joined by a shuffle instead.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Give split-local rows (file_path, file_name, block_start, pos, line) line numbers."""
+    """Give split-local rows (file_path, file_name, block_start, pos, line) line numbers.
+
+    The per-split table (one row per file split) is checkpointed once to the
+    session's shared checkpoint folder; when its size is within
+    ``MAX_BROADCAST_SPLITS`` it is broadcast, so the lines themselves are
+    never shuffled.  A larger table is joined by a shuffle.
+    """
     splits = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
     )
@@ -42,8 +53,15 @@ def number_lines(raw: DataFrame) -> DataFrame:
         .orderBy("block_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    return raw.join(splits, ["file_path", "block_start"]).select(
+    splits = splits.select(
+        "file_path",
+        "block_start",
+        "first_pos",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+    ).checkpoint(eager=True)
+    small = splits.count() <= MAX_BROADCAST_SPLITS
+    offsets = F.broadcast(splits) if small else splits
+    return raw.join(offsets, ["file_path", "block_start"]).select(
         "file_name",
         (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
         "line",
