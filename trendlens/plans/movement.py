@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.ranking import top_n_by_count
 from trendlens.operators.windows import ITEM_HOUR
-from trendlens.plans.items import hot_items, item_window_counts
+from trendlens.plans.items import hot_items, item_views, item_window_counts
+from trendlens.sources.tables import read_table
 
 def _one_slide_later(ts):
     return F.timestamp_seconds(F.unix_seconds(ts) + F.lit(ITEM_HOUR.slide_s))
@@ -100,9 +101,6 @@ def trending_items_zscore(
     they add nothing to either sum).  An hour needs 24 available baseline
     hours: it must start at least 24 hours after the first hour with views.
     """
-    from trendlens.plans.items import item_views
-    from trendlens.sources.tables import read_table
-
     views = item_views(read_table(spark, base_dir, "user_behavior"))
     hourly = views.groupBy(
         F.floor(F.col("ts_s") / F.lit(3600)).alias("h"), "item_id"
