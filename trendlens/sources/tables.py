@@ -18,15 +18,18 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as few large row groups scans in few tasks, and every
     per-row step after it (parsing, the window fan-out, partial aggregation)
     would run on those few cores.  When the scan yields fewer partitions than
-    the default parallelism, rows are dealt round-robin to that many
-    partitions by a hash of the whole row (deterministic on retry, no sort;
-    only exact copies share a partition).  Wide scans -- any table of real
-    size -- are left alone, so this adds no shuffle at scale.  Filters and
-    column pruning still reach the scan below the repartition.
+    the default parallelism, rows are dealt to that many partitions by a
+    hash of their position in the file (Parquet's row index): evenly, even
+    when one row is copied millions of times, identically when a task is
+    retried, and without the sort a round-robin repartition needs.  The
+    position is a deterministic metadata column, so filters and column
+    pruning still reach the scan.  Wide scans -- any table of real size --
+    are left alone, so this adds no shuffle at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, F.xxhash64(*df.columns))
+        position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        return df.repartition(target, position)
     return df
 
 
