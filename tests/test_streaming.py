@@ -144,3 +144,21 @@ def test_upsert_table_keeps_latest_row_per_key(spark, tmp_folder):
     write_batch(b, tmp_folder + "/t", 1)
     got = latest_per_key(read_batches(spark, tmp_folder + "/t", a.schema), ["k", "r"])
     assert sorted((r.k, r.v) for r in got.collect()) == [(1, "new"), (2, "keep")]
+
+
+def test_report_stream_prints_and_writes_text(spark, tmp_folder, capfd):
+    landing, work = tmp_folder + "/landing", tmp_folder + "/job"
+    land(landing, fixture_files(), BEHAVIOR_ARROW)
+    queries = jobs.start_hot_items_report(spark, landing, work, files_per_trigger=2, poll="0 seconds", echo=True)
+    jobs.run_available(queries)
+    jobs.end_input(spark, work, "parquet")
+    jobs.run_available(queries)
+    jobs.stop(queries)
+    printed = capfd.readouterr().out
+    assert "windowEnd=2017-11-26 02:05:00.0, itemId=106, count=1\n" in printed
+    table = jobs.read_output(spark, work, "hot_items_report", jobs.REPORTS)
+    assert table.count() == 13
+    rule = "=" * 36 + "\n"
+    text = "".join(r.value + "\n" for r in spark.read.text(work + "/hot_items_report_text").collect())
+    written = sorted(rule + block for block in text.split(rule) if block)
+    assert written == sorted(r.report for r in table.collect())

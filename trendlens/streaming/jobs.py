@@ -198,11 +198,15 @@ def _start_counts(counts: DataFrame, layout: Layout, name: str) -> StreamingQuer
     )
 
 
-def _start_reports(counts: DataFrame, layout: Layout, key: str, n: int, render, name: str) -> StreamingQuery:
+def _start_reports(
+    counts: DataFrame, layout: Layout, key: str, n: int, render, name: str, echo: bool = False
+) -> StreamingQuery:
     """Rank closed windows and append one text report per window.
 
     Each batch writes its reports both as text (as printed) and as a
-    (window_end, report) table for reading back.
+    (window_end, report) table for reading back.  With ``echo`` the reports
+    are also printed to standard output in window order, a console sink for
+    watching a job run (at most N lines per closed window reach the driver).
     """
     text_out = layout.path(f"{name}_text")
     table_out = layout.path(name)
@@ -216,6 +220,9 @@ def _start_reports(counts: DataFrame, layout: Layout, key: str, n: int, render,
                 F.expr("substring(report, 1, length(report) - 1)").alias("value")
             )
             write_batch(text, text_out, batch_id, fmt="text")
+            if echo:
+                for row in reports.orderBy("window_end").toLocalIterator():
+                    print(row.report, end="", flush=True)
         finally:
             reports.unpersist()
 
@@ -245,11 +252,13 @@ def start_hot_items(spark, landing, work_dir, n: int = 5, files_per_trigger=None
     return [_start_ranked(counts, layout, "item_id", n, "hot_items")]
 
 
-def start_hot_items_report(spark, landing, work_dir, n: int = 5, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
-    """Hot items as one text report per closed window."""
+def start_hot_items_report(
+    spark, landing, work_dir, n: int = 5, files_per_trigger=None, poll: str = POLL, echo: bool = False
+) -> list[StreamingQuery]:
+    """Hot items as one text report per closed window (``echo`` also prints them)."""
     layout = Layout(work_dir, poll)
     counts = item_counts_stream(spark, landing, layout, files_per_trigger)
-    return [_start_reports(counts, layout, "item_id", n, item_reports, "hot_items_report")]
+    return [_start_reports(counts, layout, "item_id", n, item_reports, "hot_items_report", echo)]
 
 
 # Streaming SQL over a watermarked view.  Non-views are masked, not filtered,
@@ -406,11 +415,14 @@ def start_hot_pages(spark, landing, work_dir, n: int = 3, files_per_trigger=None
     ]
 
 
-def start_hot_pages_report(spark, landing, work_dir, n: int = 3, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
+def start_hot_pages_report(
+    spark, landing, work_dir, n: int = 3, files_per_trigger=None, poll: str = POLL, echo: bool = False
+) -> list[StreamingQuery]:
+    """Hot pages as one text report per closed window (``echo`` also prints them)."""
     layout = Layout(work_dir, poll)
     counts = page_counts_stream(spark, landing, layout, files_per_trigger)
     return [
-        _start_reports(counts, layout, "url", n, page_reports, "hot_pages_report"),
+        _start_reports(counts, layout, "url", n, page_reports, "hot_pages_report", echo),
         _quarantine_access(spark, landing, layout, files_per_trigger),
     ]
 
