@@ -44,6 +44,23 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/trendlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def table_root(spark: SparkSession) -> str:
+    """Where result tables go: the checkpoint root, else the session's warehouse.
+
+    Result tables (not state) may live where Spark keeps managed tables,
+    ``spark.sql.warehouse.dir``, which a cluster points at shared storage.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def table_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder name for one run's result table."""
+    return f"{table_root(spark)}/trendlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` (and parents) on whatever file system it names."""
     jvm = spark.sparkContext._jvm
