@@ -50,15 +50,16 @@ def test_counts_and_ranks_of_the_fixture(fixture_rows):
     assert ranking(ranked, 1511661900) == [(106, 1)]
 
 
-def test_pane_and_expand_plans_agree(spark, data_root):
+def test_expand_pane_and_tiled_plans_agree(spark, data_root):
     from trendlens.sources.tables import read_table
 
     views = item_views(read_table(spark, f"{data_root}/sf0.001", "user_behavior"))
     for window in [ITEM_HOUR, SlidingWindow(600, 5), SlidingWindow(300, 60)]:
-        pane = sliding_counts(views, ["item_id"], "ts_s", window, method="pane")
         expand = sliding_counts(views, ["item_id"], "ts_s", window, method="expand")
-        assert pane.exceptAll(expand).count() == 0
-        assert expand.exceptAll(pane).count() == 0
+        for method in ("pane", "tiled"):
+            other = sliding_counts(views, ["item_id"], "ts_s", window, method=method)
+            assert other.exceptAll(expand).count() == 0
+            assert expand.exceptAll(other).count() == 0
 
 
 def test_counts_sum_to_views_times_fanout(spark, data_root):

@@ -23,8 +23,12 @@ Two plans compute the same counts:
   shuffle.  A key holds at most one row per pane, so even the heaviest key
   is bounded by the time span, not by its events.
 
+A third plan, ``tiled``, adds pane counts into aligned blocks of about
+``sqrt(k/2)`` panes and spreads blocks and edge panes instead of single panes
+(about 28 rows per pane instead of 120 for a key present in every pane).  It
+gives the same rows; on the shop's data it measured no faster than panes, so
 ``auto`` uses panes for large fan-outs, where they pay for the extra
-aggregation.
+aggregation, and copies events directly otherwise.
 """
 
 from __future__ import annotations
@@ -101,6 +105,48 @@ def _time(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def int_range(lo: Column, hi: Column) -> Column:
+    """Integers lo..hi as an array, empty when lo > hi."""
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+
+
+def tile_size(fanout: int) -> int:
+    """Block length (in panes) that minimises merges per window: about sqrt(k/2)."""
+    return max(1, round((fanout / 2) ** 0.5))
+
+
+def tiled_contributions(
+    panes: DataFrame, keys: list[str], value_cols: list[str], window: SlidingWindow, merge
+) -> DataFrame:
+    """Spread per-pane values over windows through aligned blocks of panes.
+
+    ``panes`` has keys, ``pane`` and ``value_cols``; ``merge(cols)`` builds the
+    aggregate expressions that combine values (sums, sketch merges).  A
+    window takes the blocks lying wholly inside it and the single panes at its
+    two ragged edges: about ``k / b + 2b`` rows per window instead of ``k``,
+    and every pane of a window is counted exactly once.  Returns keys,
+    ``end_index`` and the value columns, not yet combined per window.
+    """
+    k = window.fanout
+    b = tile_size(k)
+    pane, block = F.col("pane"), F.col("block")
+    blocks = panes.groupBy(*keys, F.floor(pane / F.lit(b)).cast("bigint").alias("block")).agg(
+        *merge(value_cols)
+    )
+    # a block lies inside the windows ending at e in [(block+1)*b, block*b + k]
+    from_blocks = blocks.select(
+        *keys, F.explode(int_range((block + 1) * b, block * b + k)).alias("end_index"), *value_cols
+    )
+    # a pane counts alone in the windows whose span does not hold its block
+    own = F.floor(pane / F.lit(b)).cast("bigint")
+    alone = F.concat(
+        int_range(pane + 1, F.least((own + 1) * b - 1, pane + k)),
+        int_range(F.greatest(own * b + k + 1, pane + 1), pane + k),
+    )
+    from_panes = panes.select(*keys, F.explode(alone).alias("end_index"), *value_cols)
+    return from_blocks.unionByName(from_panes)
+
+
 def window_memberships(
     df: DataFrame, time_s: str | Column, window: SlidingWindow, end_col: str = "end_index"
 ) -> DataFrame:
@@ -141,6 +187,17 @@ def sliding_counts(
             "_c",
         )
         counts = fanned.groupBy(*keys, "end_index").agg(F.sum("_c").alias(count_col))
+    elif method == "tiled":
+        if not window.aligned:
+            raise ValueError("the tiled plan needs a slide that divides the size")
+        panes = spread_by(
+            rows.groupBy(*keys, window.pane(t).alias("pane")).agg(F.count(F.lit(1)).alias("_c")),
+            keys,
+        )
+        parts = tiled_contributions(
+            panes, keys, ["_c"], window, lambda cols: [F.sum(c).alias(c) for c in cols]
+        )
+        counts = parts.groupBy(*keys, "end_index").agg(F.sum("_c").alias(count_col))
     elif method == "expand":
         fanned = rows.select(*keys, F.explode(window.end_indexes(t)).alias("end_index"))
         counts = fanned.groupBy(*keys, "end_index").agg(F.count(F.lit(1)).alias(count_col))

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from trendlens.functions.predicates import is_page_request
 from trendlens.functions.timecols import epoch_day, hour_start
 from trendlens.operators.ranking import top_n
-from trendlens.operators.windows import ITEM_HOUR, PAGE_TEN_MINUTES, SlidingWindow, spread_by
+from trendlens.operators.windows import (
+    ITEM_HOUR,
+    PAGE_TEN_MINUTES,
+    SlidingWindow,
+    spread_by,
+    tiled_contributions,
+)
 from trendlens.plans.items import item_views
 from trendlens.plans.pages import requests_of, with_seconds
 from trendlens.sources.tables import read_table
@@ -35,40 +41,22 @@ REPORTED = 400
 HLL_LG_K = 12
 
 
-def _range(lo, hi):
-    """Integers lo..hi as an array, empty when lo > hi."""
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-
-
 def window_sketches(panes: DataFrame, window: SlidingWindow) -> DataFrame:
-    """Merge per-pane sketches into per-window sketches with two-level tiling.
-
-    ``panes`` has (pane, sketch, n).  Panes are also merged into aligned
-    blocks of ``b`` panes.  A window takes every block lying wholly inside it
-    and the single panes at its two ragged edges, so it merges about
-    ``k / b + 2b`` sketches instead of ``k`` (29 instead of 120 for 10-minute
-    windows sliding by 5 seconds).  Every pane of a window is counted once:
-    through its block when the block lies inside the window, alone otherwise.
+    """Merge per-pane sketches (pane, sketch, n) into per-window sketches.
+
+    Two-level tiling (``tiled_contributions``): a window merges the sketches
+    of the aligned blocks inside it plus its ragged edge panes, about 29
+    merges instead of 120 for 10-minute windows sliding by 5 seconds.
     """
-    k = window.fanout
-    b = max(1, round((k / 2) ** 0.5))
-    pane, block = F.col("pane"), F.col("block")
-    blocks = panes.groupBy(F.floor(pane / F.lit(b)).cast("bigint").alias("block")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"), F.sum("n").alias("n")
-    )
-    # a block lies inside the windows ending at e in [(block+1)*b, block*b + k]
-    from_blocks = blocks.select(
-        F.explode(_range((block + 1) * b, block * b + k)).alias("e"), "sketch", "n"
-    )
-    # a pane counts alone in the windows whose span does not hold its block
-    own = F.floor(pane / F.lit(b)).cast("bigint")
-    alone = F.concat(
-        _range(pane + 1, F.least((own + 1) * b - 1, pane + k)),
-        _range(F.greatest(own * b + k + 1, pane + 1), pane + k),
-    )
-    from_panes = panes.select(F.explode(alone).alias("e"), "sketch", "n")
-    parts = spread_by(from_blocks.unionByName(from_panes), ["e"])
-    return parts.groupBy("e").agg(
+
+    def merge(cols):
+        return [
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"),
+            F.sum("n").alias("n"),
+        ]
+
+    parts = spread_by(tiled_contributions(panes, [], ["sketch", "n"], window, merge), ["end_index"])
+    return parts.groupBy(F.col("end_index").alias("e")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"),
         F.sum("n").alias("total"),
     )
