@@ -43,6 +43,10 @@ ITEM_DELAY = "0 seconds"  # items: event time is trusted as it arrives
 PAGE_DELAY = "60 seconds"  # pages: one minute of allowed disorder
 # How often a running job looks for new files.
 POLL = "1 second"
+# Whether page windows are fed by chained per-pane counts (see
+# chained_pane_counts).  Worth it when keys see many events per 5-second
+# pane; with few, the second state store costs more than it saves.
+CHAINED_PANES = False
 
 ITEM_RANKED = T.StructType([
     T.StructField("window_end", T.TimestampType()),
@@ -122,6 +126,34 @@ def masked_window_counts(
     )
 
 
+def chained_pane_counts(
+    events: DataFrame,
+    key: str,
+    keep: Column,
+    time_col: str,
+    window: SlidingWindow,
+    delay: str,
+) -> DataFrame:
+    """Like ``masked_window_counts``, but counting per slide-sized pane first.
+
+    A first stateful aggregation counts each key per pane; when a pane closes,
+    its count feeds a second aggregation over the sliding windows, keyed on
+    the pane's event time (``window_time``).  A key with many events per pane
+    then updates its ``size / slide`` window states once per pane instead of
+    once per event.
+    """
+    masked = events.select(F.when(keep, F.col(key)).alias(key), F.col(time_col)).withWatermark(
+        time_col, delay
+    )
+    panes = masked.groupBy(F.window(time_col, _duration(window.slide_s)), key).agg(
+        F.count(key).alias("c")
+    ).where(F.col("c") > 0)
+    counts = panes.groupBy(
+        F.window(F.window_time("window"), _duration(window.size_s), _duration(window.slide_s)), key
+    ).agg(F.sum("c").alias("cnt"))
+    return counts.select(F.col("window.end").alias("window_end"), key, "cnt")
+
+
 # --- inputs -----------------------------------------------------------------
 
 
@@ -388,10 +420,16 @@ def start_access_ingest(spark, landing, work_dir, files_per_trigger=None, poll:
 # --- access-log jobs --------------------------------------------------------------
 
 
-def page_counts_stream(spark, landing, layout, files_per_trigger=None, filtered: bool = True) -> DataFrame:
+def page_counts_stream(
+    spark, landing, layout, files_per_trigger=None, filtered: bool = True, chained: bool | None = None
+) -> DataFrame:
+    """Streaming GET non-asset requests per URL and 10-minute window sliding by 5 s."""
+    if chained is None:
+        chained = CHAINED_PANES
     requests = request_stream(spark, landing, layout, files_per_trigger)
     keep = is_page_request("method", "url") if filtered else F.lit(True)
-    return masked_window_counts(requests, "url", keep, "event_time", PAGE_TEN_MINUTES, PAGE_DELAY)
+    counting = chained_pane_counts if chained else masked_window_counts
+    return counting(requests, "url", keep, "event_time", PAGE_TEN_MINUTES, PAGE_DELAY)
 
 
 def _quarantine_access(spark, landing, layout, files_per_trigger) -> StreamingQuery:
