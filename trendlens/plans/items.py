@@ -57,7 +57,12 @@ def item_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_row_number(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every item of every window numbered by views descending, ties by item id."""
+    """Every item of every window numbered by views descending, ties by item id.
+
+    Numbering every item (no cut) needs each window's rows together: one
+    sorted, spillable partition per window.  Windows are many (one per
+    5 minutes), so the work spreads; a window's size is its distinct items.
+    """
     counts = item_window_counts(spark, base_dir)
     ranked = number_within(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()])
     return ranked.select("window_end", "item_id", "cnt", "row_num")
