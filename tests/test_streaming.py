@@ -37,13 +37,13 @@ def ev(spec, behavior="pv"):
     return (key, behavior, int(ts))
 
 
-def run(spark, tmp, batches, counts_only=True, top=None):
+def run(spark, tmp, batches, counts_only=True, top=None, counting=masked_window_counts):
     land(tmp + "/landing", batches)
     events = (
         spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(tmp + "/landing")
         .withColumn("t", F.timestamp_seconds("ts_s"))
     )
-    counts = masked_window_counts(
+    counts = counting(
         events, "key", F.col("behavior") == "pv", "t", SlidingWindow(10, 5), "0 seconds"
     )
     name = "scenario_" + os.path.basename(tmp).replace("-", "_")
@@ -83,6 +83,14 @@ def test_a_filtered_row_still_advances_time(spark, tmp_folder):
     assert run(spark, tmp_folder, batches) == expected
 
 
+def test_chained_pane_counts_close_and_advance_like_masked_counts(spark, tmp_folder):
+    from trendlens.streaming.jobs import chained_pane_counts
+
+    batches = [[ev("a@101"), ev("a@102"), ev("b@103"), ev("c@104"), ev("a@106")], [ev("z@999", "buy")]]
+    expected = {105: {"a": 2, "b": 1, "c": 1}, 110: {"a": 3, "b": 1, "c": 1}, 115: {"a": 1}}
+    assert run(spark, tmp_folder, batches, counting=chained_pane_counts) == expected
+
+
 def test_one_batch_late(spark, tmp_folder):
     batches = [[ev("a@101"), ev("a@106")], [ev("L@103")], [ev("z@999")]]
     expected = {105: {"L": 1, "a": 1}, 110: {"L": 1, "a": 2}, 115: {"a": 1}}
