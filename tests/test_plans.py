@@ -35,3 +35,16 @@ def test_pane_plan_sums_windows_without_a_second_shuffle(spark, data_root):
     plan = executed(sliding_counts(req, ["url"], "ts_s", PAGE_TEN_MINUTES, method="pane"))
     after_fanout = plan.split("Generate")[0]
     assert "Exchange" not in after_fanout
+
+
+def test_narrow_scan_is_spread_and_keeps_its_filters(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from trendlens.sources.tables import read_table
+
+    table = read_table(spark, f"{data_root}/sf0.001", "user_behavior")
+    assert table.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    plan = executed(table.where(F.col("behavior") == "pv").select("item_id"))
+    assert "row_index" in plan and "EqualTo(behavior,pv)" in plan
+    raw = read_table(spark, f"{data_root}/sf0.001", "user_behavior", widen=False)
+    assert raw.count() == table.count()
