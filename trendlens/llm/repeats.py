@@ -37,9 +37,9 @@ from pyspark.sql import types as T
 from trendlens.llm.staging import settled
 
 # Text bytes per packed block: bounds a Python worker's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Blocks whose entries one comparing task takes on average.
-BLOCKS_PER_RANGE = 3
+BLOCKS_PER_RANGE = 2
 
 BLOCKS = "block long, rows binary"
 ENTRIES = "part long, block long, first binary, second binary, owner binary"
