@@ -73,7 +73,10 @@ def byte_windows(texts: pa.Array) -> Windows:
         return joined_names(both, chunks[starts + SPAN - 8])
 
     ends = np.maximum(offsets[1:] - SPAN + 1, offsets[:-1])
-    return segments_of(anchors, offsets[:-1], ends, REACH, named, size)
+    windows = segments_of(anchors, offsets[:-1], ends, REACH, named, size)
+    # The smallest identifiers crowd at the low end; renamed, they spread evenly over the comparing tasks.
+    windows.anchor = joined_names(windows.anchor, windows.anchor)
+    return windows
 
 
 def _kept_bytes(rows: pa.Table, flags: np.ndarray, text_col: str) -> pa.Table:
