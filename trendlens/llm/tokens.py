@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -193,6 +194,12 @@ class Encoder:
         return b"".join(map(self.vocabulary.bytes.__getitem__, ids))
 
 
+@lru_cache(maxsize=2)
+def worker_encoder(path: str, pattern: str) -> Encoder:
+    """The encoder of a Python worker, which keeps what it remembers from task to task."""
+    return Encoder(read_ranks(path), pattern)
+
+
 def encoded(docs: DataFrame, rank_file: str, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode every text and decode the ids again.
 
@@ -211,7 +218,7 @@ def encoded(docs: DataFrame, rank_file: str, text_col: str = "text", pattern: st
     schema = result_schema(docs, ADDED)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(read_ranks(SparkFiles.get(file_name)), pattern)
+        encoder = worker_encoder(SparkFiles.get(file_name), pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
