@@ -2,30 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from trendlens.session import checkpoint_root
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local session without one gets a fresh folder.
-
-    On a cluster the folder has to be shared storage, so a cluster session
-    that names none is an error.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        if context.master.startswith("local[") and not spark.conf.get("spark.checkpoint.dir", None):
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-        else:
-            context.setCheckpointDir(checkpoint_root(spark))
-    return context.getCheckpointDir()
+from trendlens.session import shared_folder
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared folder.
+    """``df`` computed once and written to the session's shared folder.
 
     Later steps read the files, so a lost executor costs no recomputation of
     what came before, and every reader sees the same rows.
