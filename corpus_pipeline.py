@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm import mixing, passages, simhash, tokens, toxicity
 from trendlens.llm.queries import corpus_table, rank_file, toxic_labels
-from trendlens.llm.staging import shared_folder
+from trendlens.session import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the last one's rows."""
-    folder = f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex[:12]}"
     docs = corpus_table(spark, base_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}.parquet"
