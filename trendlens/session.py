@@ -7,6 +7,7 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Window state of streaming jobs stays off the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -44,21 +48,24 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/trendlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def table_root(spark: SparkSession) -> str:
-    """Where result tables go: the checkpoint root, else the session's warehouse.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a fresh folder.
 
-    Result tables (not state) may live where Spark keeps managed tables,
-    ``spark.sql.warehouse.dir``, which a cluster points at shared storage.
+    On a cluster the folder has to be shared storage, so a cluster session
+    that names none is an error.
     """
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if context.master.startswith("local[") and not spark.conf.get("spark.checkpoint.dir", None):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        else:
+            context.setCheckpointDir(checkpoint_root(spark))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def table_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder name for one run's result table."""
-    return f"{table_root(spark)}/trendlens/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder name for one run's result table and its state."""
+    return f"{shared_folder(spark)}/trendlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_folder(spark: SparkSession, path: str) -> str:
