@@ -29,6 +29,9 @@ def test_forecast_beats_the_flat_daily_mean(spark, data_root):
     model = (merged["predicted"] - merged["actual"]).abs().mean()
     baseline = (merged["mean_prev"] - merged["actual"]).abs().mean()
     assert model <= baseline
+    # A forecast, not zeros: about as many views as the day has, different by item and hour.
+    assert 0.7 < merged["predicted"].sum() / merged["actual"].sum() < 1.4
+    assert merged["predicted"].nunique() > 100
 
 
 def auc(labels, scores) -> float:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendlens.functions.predicates import is_page_request
@@ -14,6 +15,7 @@ from trendlens.plans.sketches import (
     approx_hot_pages,
     approx_item_visitors_daily,
     approx_page_visitors_hourly,
+    heavy_hitters,
 )
 from trendlens.sources.tables import read_table
 
@@ -77,3 +79,21 @@ def test_approx_page_visitors(spark, data_root):
     base = f"{data_root}/sf0.01"
     exact = page_visitors_hourly(spark, base).drop("requests")
     within_bounds(approx_page_visitors_hourly(spark, base), exact, ["hour_start", "url"])
+
+
+def test_small_shares_are_reported_in_full_or_refused(spark):
+    # 300 keys share the window's events evenly, each with a third of a percent.
+    events = spark.range(300 * 40).select((F.col("id") % 300).alias("item_id"), F.lit(1000).alias("ts_s"))
+    found = heavy_hitters(events, "item_id", "ts_s", ITEM_HOUR, 0.002)
+    assert found.groupBy("window_end").count().where("count = 300").count() == 12
+    with pytest.raises(ValueError):
+        heavy_hitters(events, "item_id", "ts_s", ITEM_HOUR, 0.001)
+
+
+def test_more_keys_than_the_sketch_tracks(spark):
+    # Half of the events are spread over 20,000 keys that each occur once.
+    rare = spark.range(20_000).select((F.col("id") + 100).alias("item_id"))
+    common = spark.range(20_000).select((F.col("id") % 20).alias("item_id"))
+    events = rare.unionByName(common).withColumn("ts_s", F.lit(1000))
+    exact = sliding_counts(events, ["item_id"], "ts_s", ITEM_HOUR)
+    check_heavy_hitters(heavy_hitters(events, "item_id", "ts_s", ITEM_HOUR, 0.01), exact, "item_id", 0.01, 0.005)

@@ -31,8 +31,8 @@ def _epoch(day: str) -> int:
 
 # --- hourly view forecast ----------------------------------------------------------
 
-# Shrink factors tried on the validation day; 0 is "predict nothing".
-SHRINK_GRID = [0.0, 0.25, 0.5, 0.75, 1.0, 1.25]
+# Factors on an item's level tried on the validation day.
+LEVEL_GRID = [0.9, 1.0, 1.1]
 
 
 def _hourly(views: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _forecast_frame(hourly: DataFrame, day_start: int) -> DataFrame:
 def _candidates() -> dict[str, F.Column]:
     level, share = F.col("level"), F.col("share")
     out = {"flat": level / F.lit(24.0)}
-    for q in SHRINK_GRID:
+    for q in LEVEL_GRID:
         out[f"diurnal_{q}"] = F.lit(q) * level * share
     return out
 
@@ -84,19 +84,24 @@ def item_view_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast each recently active item's views in each hour of the last day.
 
     The model is the item's views over the previous 24 hours spread over the
-    hours of the day by the learned hour-of-day profile, times a shrink
-    factor.  The factor (or a flat spread) is chosen by the mean absolute
-    error of forecasting the day before, from the days before it.
+    hours of the day by the learned hour-of-day profile, times a factor near
+    one.  The day before is forecast from the days before it, and the factor
+    (or a flat spread) with the smallest squared error wins among those whose
+    absolute error is no larger than that of the flat spread.  Most items have
+    no view in most hours, so absolute error alone would favour forecasting
+    nothing.
     """
     target = _epoch(FORECAST_DAY)
     views = item_views(read_table(spark, base_dir, "user_behavior")).where(F.col("ts_s") < target)
     hourly = _hourly(views)
     validation = _forecast_frame(hourly, target - DAY)
     candidates = _candidates()
-    errors = validation.agg(
-        *[F.avg(F.abs(expr - F.col("actual"))).alias(name) for name, expr in candidates.items()]
-    ).first().asDict()
-    best = min(errors, key=lambda k: (errors[k] if errors[k] is not None else float("inf"), k))
+    misses = {name: expr - F.col("actual") for name, expr in candidates.items()}
+    absolute = [F.coalesce(F.avg(F.abs(miss)), F.lit(0.0)).alias(name) for name, miss in misses.items()]
+    squared = [F.coalesce(F.avg(miss * miss), F.lit(0.0)).alias(f"squared_{name}") for name, miss in misses.items()]
+    errors = validation.agg(*absolute, *squared).first().asDict()
+    allowed = [name for name in candidates if errors[name] <= errors["flat"]]
+    best = min(allowed, key=lambda name: (errors[f"squared_{name}"], name))
     frame = _forecast_frame(hourly, target)
     return frame.select("hour_start", "item_id", candidates[best].cast("double").alias("predicted"))
 

@@ -14,6 +14,8 @@ cardinalities and within about 1.6% (one standard error) beyond.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +36,22 @@ from trendlens.sources.tables import read_table
 # Items tracked per sketch.  The overcount bound is 3.5 / TRACKED of the
 # window's events (about 0.09%), well inside a 0.5% reporting margin.
 TRACKED = 4096
-# Most keys a window can report: with share threshold s and error e at most
-# 1 / (s - e) keys reach the threshold.
-REPORTED = 400
+OVERCOUNT = 3.5 / TRACKED
 # log2 of the HLL sketch's bucket count (4096 buckets).
 HLL_LG_K = 12
 
 
+def reportable_keys(share: float) -> int:
+    """Most keys of a window whose estimate can reach ``share`` of its events.
+
+    Such a key has at least ``share`` less the overcount.  Raises for shares
+    too close to the overcount, which the sketch can't tell from noise.
+    """
+    if share < 2 * OVERCOUNT:
+        raise ValueError(f"share must be at least {2 * OVERCOUNT:.5f} for sketches of {TRACKED} items")
+    return math.ceil(1 / (share - OVERCOUNT))
+
+
 def window_sketches(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     """Merge per-pane sketches (pane, sketch, n) into per-window sketches.
 
@@ -77,6 +88,7 @@ def heavy_hitters(
     """
     if not window.aligned:
         raise ValueError("heavy hitters need a slide that divides the size")
+    most = reportable_keys(share)
     rows = events.where(F.col(key).isNotNull() & F.col(time_s).isNotNull())
     panes = spread_by(
         rows.groupBy(window.pane(F.col(time_s)).alias("pane")).agg(
@@ -89,7 +101,7 @@ def heavy_hitters(
     items = merged.select(
         "e",
         "total",
-        F.explode(F.expr(f"approx_top_k_estimate(sketch, {REPORTED})")).alias("hit"),
+        F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("hit"),
     ).select(
         window.end_time(F.col("e")).alias("window_end"),
         F.col("hit.item").alias(key),
@@ -97,7 +109,7 @@ def heavy_hitters(
         "total",
     )
     kept = items.where(F.col(est_col) >= F.lit(share) * F.col("total"))
-    ranked = top_n(kept, ["window_end"], [F.col(est_col).desc(), F.col(key).asc()], REPORTED)
+    ranked = top_n(kept, ["window_end"], [F.col(est_col).desc(), F.col(key).asc()], most)
     return ranked.select("window_end", key, est_col, "row_num")
 
 
