@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from tests.helpers import behavior_rows, lines_frame
 from tests.test_hot_items import FIXTURE as ITEM_FIXTURE
 from tests.test_hot_pages import FIXTURE as PAGE_FIXTURE
 from trendlens.functions.timecols import format_instant
+from trendlens.plans.items import hot_items_report
+from trendlens.session import shared_folder
 from trendlens.operators.reports import item_reports, page_reports, write_reports
 from trendlens.plans.items import hot_items_of
 from trendlens.plans.pages import hot_pages_of
@@ -46,3 +51,11 @@ def test_reports_written_as_text_read_back_as_printed(spark, tmp_folder):
     text = "".join(r.value + "\n" for r in spark.read.text(tmp_folder + "/reports").collect())
     expected = "".join(r.report for r in reports.orderBy("window_end").collect())
     assert text == expected
+
+
+def test_report_job_writes_its_reports(spark, data_root):
+    reports = hot_items_report(spark, f"{data_root}/sf0.001")
+    folders = glob.glob(shared_folder(spark).removeprefix("file:") + "/trendlens/item-report-texts-*")
+    newest = max(folders, key=os.path.getmtime)
+    lines = spark.read.text(newest).count()
+    assert lines == sum(r.report.removesuffix("\n").count("\n") + 1 for r in reports.collect())

@@ -24,7 +24,7 @@ from trendlens.operators.windows import (
 )
 from trendlens.plans.items import hot_items_of, item_views, item_window_counts_of
 from trendlens.plans.pages import requests_of, with_seconds
-from trendlens.sources.tables import read_table
+from trendlens.sources.tables import read_table, stored
 
 # The four shopping behaviors, matched exactly.
 BEHAVIORS = ["pv", "cart", "fav", "buy"]
@@ -204,8 +204,8 @@ def dedup_events(behavior: DataFrame) -> DataFrame:
 
 
 def behavior_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Behavior events with re-deliveries removed, keeping the first landing file."""
-    return dedup_events(_behavior(spark, base_dir))
+    """Write the behavior events without re-deliveries, first landing file kept, as a table and return it."""
+    return stored(dedup_events(_behavior(spark, base_dir)), "behavior-deduplicated")
 
 
 def hot_items_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:

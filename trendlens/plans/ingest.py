@@ -19,29 +19,29 @@ from trendlens.sources.behavior_feed import (
     behavior_quarantine as behavior_quarantine_of,
     parse_behavior_lines,
 )
-from trendlens.sources.tables import read_table
+from trendlens.sources.tables import read_table, stored
 from trendlens.sources.views import behavior_view_frame, register_behavior_view
 from trendlens.functions.text import strip_trailing_cr
 
 
 def behavior_ingest(spark: SparkSession, base_dir: str, mode: str = LENIENT) -> DataFrame:
-    """Typed behavior events of the raw behavior feed (malformed lines set aside)."""
-    return behavior_events(read_table(spark, base_dir, "behavior_log"), mode)
+    """Write the typed behavior events of the raw feed as a table and return it (malformed lines set aside)."""
+    return stored(behavior_events(read_table(spark, base_dir, "behavior_log"), mode), "behavior-events")
 
 
 def behavior_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every malformed line of the raw behavior feed, with its reason."""
-    return behavior_quarantine_of(read_table(spark, base_dir, "behavior_log"))
+    """Write every malformed line of the raw behavior feed, with its reason, as a table and return it."""
+    return stored(behavior_quarantine_of(read_table(spark, base_dir, "behavior_log")), "behavior-quarantine")
 
 
 def access_log_ingest(spark: SparkSession, base_dir: str, mode: str = LENIENT) -> DataFrame:
-    """Typed requests of the raw access log (malformed lines set aside)."""
-    return access_requests(read_table(spark, base_dir, "access_log"), mode)
+    """Write the typed requests of the raw access log as a table and return it (malformed lines set aside)."""
+    return stored(access_requests(read_table(spark, base_dir, "access_log"), mode), "access-requests")
 
 
 def access_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every malformed access-log line, with its reason."""
-    return access_quarantine(read_table(spark, base_dir, "access_log"))
+    """Write every malformed access-log line, with its reason, as a table and return it."""
+    return stored(access_quarantine(read_table(spark, base_dir, "access_log")), "access-quarantine")
 
 
 def behavior_view(spark: SparkSession, base_dir: str, name: str = "behavior_view") -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from trendlens.functions.predicates import is_page_view
 from trendlens.functions.timecols import format_instant
 from trendlens.operators.ranking import number_within, top_n_by_count
-from trendlens.operators.reports import item_reports
+from trendlens.operators.reports import item_reports, write_reports
 from trendlens.operators.windows import ITEM_HOUR, SlidingWindow, sliding_counts
-from trendlens.sources.behavior_feed import behavior_events
-from trendlens.sources.tables import read_table
+from trendlens.session import table_dir
+from trendlens.sources.behavior_feed import LENIENT, behavior_events, behavior_quarantine
+from trendlens.sources.tables import read_table, stored
 from trendlens.sources.views import register_behavior_view
 
 TOP_ITEMS = 5
@@ -74,8 +75,10 @@ def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_items_report(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
-    """One text report per window of the hot-items ranking."""
-    return item_reports(hot_items(spark, base_dir), zone)
+    """Write one text report per window of the hot-items ranking, and return the reports."""
+    reports = stored(item_reports(hot_items(spark, base_dir), zone), "item-reports")
+    write_reports(reports, table_dir(spark, "item-report-texts"))
+    return reports
 
 
 def window_end_text(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
@@ -130,7 +133,11 @@ def hot_items_chained_views(
 def hot_items_from_log(spark: SparkSession, base_dir: str, mode: str = "lenient") -> DataFrame:
     """Hot items straight from the raw behavior feed: parse, validate, count, rank.
 
-    Malformed lines are set aside (``mode='strict'`` fails on them instead).
+    Malformed lines go to a quarantine table (``mode='strict'`` fails on them
+    instead).
     """
-    events = behavior_events(read_table(spark, base_dir, "behavior_log"), mode)
+    lines = read_table(spark, base_dir, "behavior_log")
+    if mode == LENIENT:
+        stored(behavior_quarantine(lines), "behavior-quarantine")
+    events = behavior_events(lines, mode)
     return hot_items_of(events)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.predicates import is_page_request, is_static_asset
 from trendlens.operators.ranking import top_n_by_count
-from trendlens.operators.reports import page_reports
+from trendlens.operators.reports import page_reports, write_reports
 from trendlens.operators.windows import PAGE_TEN_MINUTES, SlidingWindow, sliding_counts
+from trendlens.session import table_dir
 from trendlens.sources.access_feed import access_requests
 from trendlens.sources.behavior_feed import LENIENT
-from trendlens.sources.tables import read_table
+from trendlens.sources.tables import read_table, stored
 from trendlens.sources.views import register_request_view
 
 TOP_PAGES = 3
@@ -80,8 +81,10 @@ def hot_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_pages_report(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
-    """One text report per window of the hot-pages ranking."""
-    return page_reports(hot_pages(spark, base_dir), zone)
+    """Write one text report per window of the hot-pages ranking, and return the reports."""
+    reports = stored(page_reports(hot_pages(spark, base_dir), zone), "page-reports")
+    write_reports(reports, table_dir(spark, "page-report-texts"))
+    return reports
 
 
 def hot_static_assets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,10 +34,8 @@ def parse_access_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET) -> DataFr
             F.concat(stamp, F.lit(" " + offset)), F.lit(LOG_TIME_PATTERN + " XXX")
         ),
     )
-    parsed = lines.select(
-        "file_name",
-        "line_no",
-        "line",
+    # Spark would repeat the parse in filters on its fields; an inlined struct is computed once.
+    parsed = lines.select("file_name", "line_no", "line", F.inline(F.array(F.struct(
         text.alias("_text"),
         F.size(fields).alias("_n"),
         field_at(fields, 0).alias("ip"),
@@ -45,7 +43,7 @@ def parse_access_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET) -> DataFr
         event_time.alias("event_time"),
         field_at(fields, 5).alias("method"),
         field_at(fields, 6).alias("url"),
-    )
+    ))))
     reason = (
         F.when(F.col("_text") == "", F.lit("blank line"))
         .when(F.col("_n") < 7, F.lit("fewer than 7 fields"))

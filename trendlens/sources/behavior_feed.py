@@ -10,7 +10,7 @@ aside in a quarantine that, together with the events, accounts for every line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import field_at, strict_integer, strip_trailing_cr
@@ -27,10 +27,8 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     """
     text = strip_trailing_cr(F.col("line"))
     fields = F.split(text, ",", -1)
-    parsed = lines.select(
-        "file_name",
-        "line_no",
-        "line",
+    # Spark would repeat the parse in filters on its fields; an inlined struct is computed once.
+    parsed = lines.select("file_name", "line_no", "line", F.inline(F.array(F.struct(
         text.alias("_text"),
         F.size(fields).alias("_n"),
         strict_integer(field_at(fields, 0), 64).alias("user_id"),
@@ -39,7 +37,7 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
         field_at(fields, 3).alias("behavior"),
         strict_integer(field_at(fields, 4), 64).alias("ts_s"),
         F.trim(field_at(fields, 0), F.lit(" ")).alias("_first"),
-    )
+    ))))
     reason = (
         F.when(F.col("_text") == "", F.lit("blank line"))
         .when(F.col("_first") == "user_id", F.lit("header line"))
@@ -101,16 +99,3 @@ def behavior_quarantine(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "line", "reason")
     )
-
-
-def is_valid_behavior_line(line: Column) -> Column:
-    """Column predicate: the line parses as a behavior event."""
-    text = strip_trailing_cr(line)
-    fields = F.split(text, ",", -1)
-    return (
-        (F.size(fields) >= 5)
-        & strict_integer(field_at(fields, 0), 64).isNotNull()
-        & strict_integer(field_at(fields, 1), 64).isNotNull()
-        & strict_integer(field_at(fields, 2), 32).isNotNull()
-        & strict_integer(field_at(fields, 4), 64).isNotNull()
-    )

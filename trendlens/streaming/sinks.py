@@ -42,11 +42,18 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def for_each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a per-batch writer so an empty micro-batch writes nothing."""
+    """Wrap a per-batch writer so an empty micro-batch writes nothing.
+
+    The batch is kept while it is checked and written, so its stateful stage
+    runs once.
+    """
 
     def run(df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
-            return
-        fn(df, batch_id)
+        df.persist()
+        try:
+            if not df.isEmpty():
+                fn(df, batch_id)
+        finally:
+            df.unpersist()
 
     return run
