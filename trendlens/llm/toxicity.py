@@ -26,7 +26,6 @@ EPOCHS = 8
 
 RATE, SMOOTHING = 3.0, 1.0  # alpha and beta of the per-coordinate rates
 L1, L2 = 4.0, 0.0
-TOXIC_WEIGHT = 3.0  # toxic texts are few, so each counts more
 
 THRESHOLD = 0.7
 
@@ -75,7 +74,6 @@ def ftrl_weights(examples: list[np.ndarray], labels: np.ndarray, epochs: int = E
             at = examples[i]
             w = weights(at)
             slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
-            slope *= TOXIC_WEIGHT if labels[i] else 1.0
             seen = n[at]
             z[at] += slope - (np.sqrt(seen + slope * slope) - np.sqrt(seen)) / RATE * w
             n[at] = seen + slope * slope
