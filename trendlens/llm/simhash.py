@@ -203,3 +203,28 @@ def near_duplicates(
     return prints.join(groups, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings
+) -> DataFrame:
+    """Keep one document of each group that ``near_duplicates`` finds, with all its columns.
+
+    The document with the smallest id stays; one without an id stays only if
+    its whole group has none.  Of rows with equal id and text one stays.  Rows
+    with equal ids and different texts are judged one by one.
+    """
+    columns = docs.columns
+    # A row is known by its id and text; the struct keeps its columns apart from the key.
+    keyed = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.struct(*columns).alias("doc"))
+    texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    found = near_duplicates(texts, "key", "text", **settings)
+    groups = found.groupBy("key").agg(F.min("component_id").alias("component"), F.count("*").alias("rows"))
+    ids = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id")).distinct()
+    order = F.struct(F.col("id").isNull(), "id", "key")
+    first = groups.join(ids, "key").groupBy("component").agg(F.min_by(F.struct("key", "rows"), order).alias("first"))
+    first = settled(first.select("first.*"))
+    others = groups.join(first.where("rows = 1"), "key", "left_anti").select("key")
+    single = keyed.join(others, "key", "left_anti")
+    repeated = keyed.join(first.where("rows > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select("doc.*")

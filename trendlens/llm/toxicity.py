@@ -9,11 +9,11 @@ broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.repeats import plain_array, text_buffer
@@ -106,38 +106,48 @@ def learned_weights(sample: DataFrame) -> np.ndarray:
     return weights
 
 
-def toxicity_scores(
+def toxicity_scorer(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     sample_rows: int = SAMPLE_ROWS,
-) -> DataFrame:
-    """Id and ``score`` (0 to 1, higher is more likely toxic) of every document.
+) -> Callable[[Column], Column]:
+    """Learn from labelled documents and return the function that scores a text column.
 
     ``labels`` has the columns ``id`` and ``label`` (1 for toxic); at most
-    ``sample_rows`` of them are learned from.  A score depends on the text
-    alone.  Null and empty texts get the score of a text without features.
-    Without any labels every score is 0.5.  Repeated rows get equal scores.
-    Other columns are dropped, so their names don't matter.
+    ``sample_rows`` of them are learned from.  A score (0 to 1, higher is more
+    likely toxic) depends on the text alone.  Null and empty texts get the
+    score of a text without features.  Without any labels every score is 0.5.
     """
-    spark = docs.sparkSession
-    weights = spark.sparkContext.broadcast(
+    weights = docs.sparkSession.sparkContext.broadcast(
         learned_weights(labelled_sample(docs, labels, sample_rows, id_col, text_col))
     )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         model = weights.value
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                features, owner = text_features(plain_array(pa.chunked_array([batch.column(1)])))
-                used = model[features] != 0
-                both = np.unique(owner[used] * (1 << FEATURE_BITS) + features[used])
-                known = model[both & ((1 << FEATURE_BITS) - 1)]
-                margin = np.bincount(both >> FEATURE_BITS, known, minlength=batch.num_rows) + model[-1]
-                scores = 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["id", "score"])
-
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(score, "id long, score double").withColumnRenamed("id", id_col)
+        scores = [np.empty(0)]
+        for start in range(0, len(texts), 500):
+            part = plain_array(pa.chunked_array([texts.slice(start, 500)]))
+            features, owner = text_features(part)
+            used = model[features] != 0
+            both = np.unique(owner[used] * (1 << FEATURE_BITS) + features[used])
+            known = model[both & ((1 << FEATURE_BITS) - 1)]
+            margin = np.bincount(both >> FEATURE_BITS, known, minlength=len(part)) + model[-1]
+            scores.append(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
+        return pa.array(np.concatenate(scores))
+
+    return score
+
+
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings
+) -> DataFrame:
+    """Id and ``score`` of every document, as ``toxicity_scorer`` gives it.
+
+    Repeated rows get equal scores.  Other columns are dropped, so their names
+    don't matter.
+    """
+    score = toxicity_scorer(docs, labels, id_col, text_col, **settings)
+    return docs.select(id_col, score(F.col(text_col)).alias("score"))
