@@ -20,19 +20,16 @@ from trendlens.session import shared_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that score as toxic.
 
-    The model learns from labelled rows of ``docs``.  Documents without an id
-    can't be matched with a score and stay.
+    The model learns from labelled rows of ``docs``.  Every row is judged by
+    its own text, whatever its id.
     """
-    scores = toxicity.toxicity_scores(docs, toxic_labels(spark, base_dir))
-    rejected = scores.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    score = toxicity.toxicity_scorer(docs, toxic_labels(spark, base_dir))
+    return docs.where(score(F.col("text")) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    return simhash.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
