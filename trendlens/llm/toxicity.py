@@ -23,6 +23,7 @@ from trendlens.llm.wordhash import joined_names, separator_table, word_bounds, w
 FEATURE_BITS = 20
 SAMPLE_ROWS = 8_000  # labelled texts to learn from, at most; one task reads them
 EPOCHS = 8
+TEXTS_AT_ONCE = 250  # texts whose features a task holds in full
 
 RATE, SMOOTHING = 3.0, 1.0  # alpha and beta of the per-coordinate rates
 L1, L2 = 4.0, 0.0
@@ -85,13 +86,15 @@ def learned_weights(sample: DataFrame) -> np.ndarray:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, labels = [], []
-        for batch in batches:
-            features, owner = text_features(plain_array(pa.chunked_array([batch.column(0)])))
-            both = np.unique(owner * (1 << FEATURE_BITS) + features)
-            cuts = np.searchsorted(both, np.arange(1, batch.num_rows) << FEATURE_BITS)
-            for part in np.split(both & ((1 << FEATURE_BITS) - 1), cuts):
-                examples.append(np.append(part, 1 << FEATURE_BITS))
-            labels.append(batch.column(1).to_numpy())
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                features, owner = text_features(plain_array(pa.chunked_array([batch.column(0)])))
+                both = np.unique(owner * (1 << FEATURE_BITS) + features)
+                cuts = np.searchsorted(both, np.arange(1, batch.num_rows) << FEATURE_BITS)
+                for part in np.split(both & ((1 << FEATURE_BITS) - 1), cuts):
+                    examples.append(np.append(part, 1 << FEATURE_BITS).astype(np.int32))
+                labels.append(batch.column(1).to_numpy())
         if examples:
             weights = ftrl_weights(examples, np.concatenate(labels))
             at = np.flatnonzero(weights)
@@ -128,8 +131,8 @@ def toxicity_scorer(
     def score(texts: pa.Array) -> pa.Array:
         model = weights.value
         scores = [np.empty(0)]
-        for start in range(0, len(texts), 500):
-            part = plain_array(pa.chunked_array([texts.slice(start, 500)]))
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            part = plain_array(pa.chunked_array([texts.slice(start, TEXTS_AT_ONCE)]))
             features, owner = text_features(part)
             used = model[features] != 0
             both = np.unique(owner[used] * (1 << FEATURE_BITS) + features[used])
