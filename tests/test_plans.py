@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from trendlens.operators.windows import PAGE_TEN_MINUTES, sliding_counts
-from trendlens.plans import items, pages
+from trendlens.plans import analytics, items, pages
 from trendlens.plans.pages import page_requests_of, requests_of, with_seconds
 from trendlens.sources.access_feed import access_requests
 from trendlens.sources.behavior_feed import behavior_events
@@ -39,6 +39,13 @@ def test_pane_plan_sums_windows_without_a_second_shuffle(spark, data_root):
     assert "Exchange" not in after_fanout
 
 
+def test_window_totals_exchange_only_partial_sums(spark, data_root):
+    plan = executed(analytics.page_window_totals(spark, f"{data_root}/sf0.001"))
+    # above the fan-out there is one exchange, by window alone
+    above = plan.split("Generate")[0]
+    assert above.count("Exchange hashpartitioning(e#") == above.count("Exchange") == 1
+
+
 def test_narrow_scan_is_spread_and_keeps_its_filters(spark, data_root):
     from pyspark.sql import functions as F
 

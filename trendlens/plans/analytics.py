@@ -125,7 +125,9 @@ def page_window_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 10-minute window sliding by 5 s: requests, GET page requests, distinct URLs.
 
     Requests are first reduced to one row per pane and URL (with both
-    counts), then spread over the 120 windows of the pane.
+    counts), then spread over the 120 windows of the pane.  Panes are
+    partitioned by URL, so the spread rows are summed per URL and window where
+    they are, and only partial totals per window are exchanged.
     """
     window = PAGE_TEN_MINUTES
     req = with_seconds(requests_of(spark, base_dir))
@@ -134,16 +136,17 @@ def page_window_totals(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("r"),
             F.count(F.when(is_page_request("method", "url"), 1)).alias("p"),
         ),
-        ["pane", "url"],
+        ["url"],
     )
     fanned = per_pane.select(
         "url", "r", "p",
         F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(window.fanout))).alias("e"),
     )
-    agg = fanned.groupBy("e").agg(
+    by_url = fanned.groupBy("url", "e").agg(F.sum("r").alias("r"), F.sum("p").alias("p"))
+    agg = by_url.groupBy("e").agg(
         F.sum("r").alias("requests"),
         F.sum("p").alias("page_requests"),
-        F.count_distinct("url").alias("urls"),
+        F.count("url").alias("urls"),
     )
     return agg.select(
         window.end_time(F.col("e")).alias("window_end"), "requests", "page_requests", "urls"
