@@ -9,10 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.helpers import behavior_rows
+from tests.helpers import behavior_rows, lines_frame
 from tests.test_hot_items import FIXTURE
+from tests.test_hot_pages import FIXTURE as PAGE_LINES
+from trendlens.operators.reports import page_reports
 from trendlens.operators.windows import SlidingWindow
 from trendlens.plans.items import hot_items_of
+from trendlens.plans.pages import hot_pages_of
+from trendlens.sources.access_feed import access_requests
 from trendlens.streaming import jobs
 from trendlens.streaming.jobs import masked_window_counts
 
@@ -154,6 +158,35 @@ def test_upsert_table_keeps_latest_row_per_key(spark, tmp_folder):
     assert sorted((r.k, r.v) for r in got.collect()) == [(1, "new"), (2, "keep")]
 
 
+def test_rerun_with_a_new_checkpoint_replaces_older_rows(spark, tmp_folder):
+    from trendlens.streaming.sinks import batch_folder, latest_per_key, read_batches, write_batch
+
+    old = spark.createDataFrame([(1, 1, "old")], "k int, r int, v string")
+    new = spark.createDataFrame([(1, 1, "new")], "k int, r int, v string")
+    write_batch(old, tmp_folder + "/t", 5)
+    for name in os.listdir(batch_folder(tmp_folder + "/t", 5)):
+        os.utime(f"{batch_folder(tmp_folder + '/t', 5)}/{name}", (1_000_000_000, 1_000_000_000))
+    write_batch(new, tmp_folder + "/t", 0)
+    got = latest_per_key(read_batches(spark, tmp_folder + "/t", old.schema), ["k", "r"])
+    assert [tuple(r) for r in got.collect()] == [(1, 1, "new")]
+
+
+def test_page_report_stream_equals_the_batch_reports(spark, tmp_folder):
+    landing, work = tmp_folder + "/landing", tmp_folder + "/job"
+    os.makedirs(landing)
+    with open(landing + "/access.log", "w") as log:
+        log.write("".join(line + "\n" for line in PAGE_LINES))
+    queries = jobs.start_hot_pages_report(spark, landing, work, poll="0 seconds")
+    jobs.run_available(queries)
+    jobs.end_input(spark, work, "text", "access")
+    jobs.run_available(queries)
+    jobs.stop(queries)
+    streamed = jobs.read_output(spark, work, "hot_pages_report", jobs.REPORTS)
+    batch = page_reports(hot_pages_of(access_requests(lines_frame(spark, "access.log", PAGE_LINES), "lenient")))
+    expected = {r.window_end: r.report for r in batch.collect()}
+    assert len(expected) > 100 and {r.window_end: r.report for r in streamed.collect()} == expected
+
+
 def test_report_stream_prints_and_writes_text(spark, tmp_folder, capfd):
     landing, work = tmp_folder + "/landing", tmp_folder + "/job"
     land(landing, fixture_files(), BEHAVIOR_ARROW)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.predicates import is_page_view
 from trendlens.functions.timecols import format_instant
-from trendlens.operators.ranking import number_within, top_n_by_count
+from trendlens.operators.ranking import number_all_within, top_n_by_count
 from trendlens.operators.reports import item_reports, write_reports
 from trendlens.operators.windows import ITEM_HOUR, SlidingWindow, sliding_counts
 from trendlens.session import table_dir
@@ -60,12 +60,11 @@ def item_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_row_number(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every item of every window numbered by views descending, ties by item id.
 
-    Numbering every item (no cut) needs each window's rows together: one
-    sorted, spillable partition per window.  Windows are many (one per
-    5 minutes), so the work spreads; a window's size is its distinct items.
+    Nothing is cut, so a window is as large as its distinct items and may be
+    numbered by several tasks.
     """
     counts = item_window_counts(spark, base_dir)
-    ranked = number_within(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()])
+    ranked = number_all_within(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()])
     return ranked.select("window_end", "item_id", "cnt", "row_num")
 
 

@@ -1,0 +1,13 @@
+-- DuckDB: views that a watermarked count drops, event time advancing from file to file.
+WITH marks AS (
+    SELECT file_no, max(max(ts_s)) OVER (
+               ORDER BY file_no NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM user_behavior GROUP BY file_no
+), w AS (
+    SELECT (CAST(floor(ts_s / 300) AS BIGINT) + i) * 300 AS end_s, item_id, mark
+    FROM ({item_views}) AS v LEFT JOIN marks USING (file_no), range(1, 13) AS r(i)
+)
+SELECT make_timestamp(end_s * 1000000) AS window_end, item_id, count(*) AS cnt,
+       count(*) FILTER (WHERE mark IS NULL OR end_s > mark) AS emitted_cnt,
+       count(*) FILTER (WHERE end_s <= mark) AS dropped
+FROM w GROUP BY end_s, item_id HAVING count(*) FILTER (WHERE end_s <= mark) > 0

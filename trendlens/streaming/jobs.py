@@ -25,6 +25,8 @@ from trendlens.sources.behavior_feed import LENIENT, behavior_events, parse_beha
 from trendlens.sources.text_lines import number_lines
 from trendlens.sources.views import register_behavior_view
 from trendlens.streaming.sinks import (
+    BATCH_COL,
+    WRITTEN_COL,
     for_each_batch,
     latest_per_key,
     read_batches,
@@ -538,4 +540,4 @@ def read_output(spark: SparkSession, work_dir: str, name: str, schema: T.StructT
     rows = read_batches(spark, path, schema)
     if upsert_keys:
         return latest_per_key(rows, upsert_keys)
-    return rows.drop("batch_id")
+    return rows.drop(BATCH_COL, WRITTEN_COL)
