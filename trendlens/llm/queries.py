@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import language, mixing, passages, quality, search, sharding, simhash, suffixes, tokens, toxicity
+from trendlens.llm import language, minhash, mixing, passages, quality, search, sharding, simhash, suffixes, tokens, toxicity
 
 SHARDS = 40
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -114,3 +114,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "quality",
     )
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shingle count and group of each document, by exact similarity of whole texts."""
+    return minhash.near_duplicates(corpus_table(spark, base_dir, "documents"))
