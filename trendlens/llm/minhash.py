@@ -23,21 +23,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.batches import named_words, pieces
 from trendlens.llm.components import component_labels
-from trendlens.llm.repeats import plain_array, text_buffer
 from trendlens.llm.staging import settled
-from trendlens.llm.wordhash import joined_names, separator_table, word_bounds, word_names
+from trendlens.llm.wordhash import joined_names
 
 SHINGLE = 5  # words
 SIMILARITY = 85  # percent of the union that two linked sets share
 BANDS = 30
 BAND_ROWS = 6  # signature coordinates in a band
 
-TEXT_BYTES = 2 << 20  # text handled at once
 COMPARED = 1 << 19  # shingles that one task compares on average
 HEAVY_SHARE = 1000  # a text with more than this fraction of all rows is joined by broadcast
 
@@ -61,12 +59,8 @@ def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> list[np.ndarray]:
     Letters A to Z count as lower case.  A text with fewer words than a
     shingle is one shingle; one without words has none.
     """
-    lines = pc.binary_join_element_wise(texts, pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary()))
-    buffer, offsets = text_buffer(lines)
-    buffer = _LOWER[buffer]
-    starts, ends = word_bounds(buffer[:-64], separator_table())
-    names = word_names(buffer, starts, ends)
-    bounds = np.searchsorted(starts, offsets).tolist()
+    names, first_word = named_words(texts, _LOWER)
+    bounds = first_word.tolist()
     wide = [names]  # names of 1, 2, ... consecutive words
     for more in range(1, shingle):
         wide.append(joined_names(wide[-1][:-1], names[more:]) if len(names) > more else names[:0])
@@ -92,20 +86,6 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _pieces(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``TEXT_BYTES`` of text each; a text is never split."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes.astype(np.int64)) // TEXT_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
-def _texts(batch: pa.RecordBatch, column: int) -> pa.Array:
-    return plain_array(pa.chunked_array([batch.column(column)]))
-
-
 def _content(names: np.ndarray) -> bytes:
     return hashlib.blake2b(names.tobytes(), digest_size=16).digest()
 
@@ -115,8 +95,8 @@ def _signed(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
     schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _pieces(whole, 1)):
-            sets = shingle_sets(_texts(batch, 1), shingle)
+        for batch, texts in pieces(batches, 1):
+            sets = shingle_sets(texts, shingle)
             full = [x for x in sets if len(x)]
             keys = iter(band_keys(full, bands, rows) if full else ())
             yield pa.RecordBatch.from_arrays([
@@ -133,8 +113,8 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """The shingles of the texts that ``wanted`` names by id and content."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _pieces(whole, 2)):
-            sets = shingle_sets(_texts(batch, 2), shingle)
+        for batch, texts in pieces(batches, 2):
+            sets = shingle_sets(texts, shingle)
             found = [(x, y.tobytes()) for x, y in zip(batch.column(1).to_pylist(), sets, strict=True) if _content(y) == x]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], pa.binary()) for i in range(2)], names=["content", "shingles"]

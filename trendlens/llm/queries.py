@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import language, minhash, mixing, passages, quality, search, sharding, simhash, suffixes, tokens, toxicity
+from trendlens.llm import (
+    language, minhash, mixing, passages, periods, quality, search, sharding, simhash, suffixes, tokens, toxicity,
+)
 
 SHARDS = 40
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -119,3 +121,20 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shingle count and group of each document, by exact similarity of whole texts."""
     return minhash.near_duplicates(corpus_table(spark, base_dir, "documents"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each text, the longest one, and digests of all runs and of the collapsed text."""
+    # Of the longest runs the first one, and of those the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda x: F.struct(
+        x["length"].alias("length"), (-x["start"]).alias("start"), (-x["period"]).alias("period")
+    )))
+    lines = F.transform("runs", lambda x: F.concat(x["start"], F.lit(","), x["length"], F.lit(","), x["period"], F.lit("\n")))
+    found = periods.without_periodic_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
