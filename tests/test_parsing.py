@@ -7,10 +7,12 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.helpers import lines_frame
+from tests.helpers import behavior_rows, lines_frame
+from trendlens.plans.items import ITEM_WINDOW_COUNTS_SQL, hot_items_of
 from trendlens.sources.access_feed import access_quarantine, access_requests
 from trendlens.sources.behavior_feed import behavior_events, behavior_quarantine
 from trendlens.sources.tables import read_table
+from trendlens.sources.views import register_behavior_view
 
 BEHAVIOR_LINES = [
     "1,101,10,pv,1511658000",  # plain
@@ -114,3 +116,17 @@ def test_ingest_writes_typed_rows_and_quarantine(spark, data_root, tmp_folder):
     quarantined = spark.read.parquet(tmp_folder + "/quarantine")
     assert events.count() + quarantined.count() == lines.count()
     assert events.schema["event_time"].dataType.typeName() == "timestamp"
+
+
+def test_microseconds_in_place_of_seconds_stop_nothing(spark):
+    """Made-up feed lines whose collector wrote the time in microseconds."""
+    micros = 1_772_323_200_000_000
+    lines = lines_frame(spark, "f.csv", [f"1,2,3,pv,{micros}", f"1,2,3,pv,{-micros}", "1,2,3,pv,1772323200"])
+    events = behavior_events(lines, "strict").orderBy("line_no").collect()
+    assert [(e.ts_s, e.event_time is None) for e in events] == [(micros, True), (-micros, True), (1_772_323_200, False)]
+
+    good, bad = (1, 2, 3, "pv", 1_772_323_200), (1, 2, 3, "pv", micros)
+    ranked = hot_items_of(behavior_rows(spark, [good, bad])).collect()
+    assert len(ranked) == 12 and ranked == hot_items_of(behavior_rows(spark, [good])).collect()
+    register_behavior_view(behavior_rows(spark, [good, bad]), "odd_times")
+    assert spark.sql(ITEM_WINDOW_COUNTS_SQL.format(view="odd_times")).count() == 12

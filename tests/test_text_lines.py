@@ -37,3 +37,19 @@ def test_line_numbers_survive_file_splits(spark, tmp_folder):
     expected = {("big.csv", i + 1): line for i, line in enumerate(big)}
     expected.update({("small.csv", 1): "s1", ("small.csv", 2): "s2"})
     assert got == expected
+
+
+def test_line_numbers_survive_a_changed_number_of_cores(spark, tmp_folder):
+    lines = [f"{i},{'x' * (i % 50)}" for i in range(20000)]
+    write(tmp_folder, "big.csv", lines)
+    names = ("spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes")
+    spark.conf.set(names[1], "1024")
+    try:
+        spark.conf.set(names[0], "4")
+        df = read_text_lines(spark, tmp_folder)
+        spark.conf.set(names[0], "12")
+        got = {r.line_no: r.line for r in df.collect()}
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    assert got == {i + 1: line for i, line in enumerate(lines)}

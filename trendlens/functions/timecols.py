@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 REPORT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.S"
 
 
+# A timestamp holds about 9.22e12 seconds either side of 1970; the rest is room for window ends.
+LAST_SECOND = 9_223_371_000_000
+
+
+def is_instant(seconds: Column) -> Column:
+    """True for epoch seconds that a timestamp can hold.
+
+    A feed that sends microseconds as seconds gives times far beyond it.
+    Such a row has no known time, like one whose time is missing.
+    """
+    return seconds.between(-LAST_SECOND, LAST_SECOND)
+
+
 def instant_from_seconds(seconds: Column) -> Column:
-    """Epoch seconds -> timestamp (an instant)."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds -> timestamp (an instant), null if no timestamp can hold them."""
+    return F.when(is_instant(seconds), F.timestamp_seconds(seconds))
 
 
 def epoch_day(seconds: Column) -> Column:

@@ -38,6 +38,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.functions.timecols import is_instant
+
 # Fan-out (windows per event) from which the pane plan is used by default.
 PANE_FANOUT_THRESHOLD = 24
 
@@ -164,14 +166,14 @@ def sliding_counts(
 ) -> DataFrame:
     """Count rows per key and sliding window.
 
-    ``time_s`` is epoch seconds (rows with a null time are ignored).  Returns
+    ``time_s`` is epoch seconds (rows whose time is null or no instant are ignored).  Returns
     ``keys + [window_end, count_col]``, one row per key and window with at
     least one row; ``window_end`` is a timestamp.
     """
     if method == "auto":
         method = "pane" if window.aligned and window.fanout >= PANE_FANOUT_THRESHOLD else "expand"
     t = _time(time_s)
-    rows = df.where(t.isNotNull())
+    rows = df.where(is_instant(t))
     if method == "pane":
         if not window.aligned:
             raise ValueError("the pane plan needs a slide that divides the size")
@@ -224,7 +226,7 @@ def sliding_distinct_counts(
     per event; distinctness across the panes of a window is then exact.
     """
     t = _time(time_s)
-    rows = df.where(t.isNotNull())
+    rows = df.where(is_instant(t))
     # Partitioned by key and value: a hot key with many distinct values is
     # spread over all partitions, and one (key, value) holds at most one row
     # per pane.  Counting distinct values per (key, window) then needs one

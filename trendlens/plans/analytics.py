@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.predicates import is_behavior, is_page_request
-from trendlens.functions.timecols import epoch_day, hour_start
+from trendlens.functions.timecols import epoch_day, hour_start, is_instant
 from trendlens.operators.ranking import top_n, top_n_by_count
 from trendlens.operators.windows import (
     ITEM_HOUR,
@@ -182,7 +182,7 @@ def page_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_behavior_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per item and UTC day: views, carts, favorites, buys, distinct viewers and buyers."""
     rows = _behavior(spark, base_dir).where(
-        F.col("item_id").isNotNull() & F.col("ts_s").isNotNull() & F.col("behavior").isin(BEHAVIORS)
+        F.col("item_id").isNotNull() & is_instant(F.col("ts_s")) & F.col("behavior").isin(BEHAVIORS)
     )
     b = F.col("behavior")
     return rows.groupBy(epoch_day(F.col("ts_s")).alias("day"), "item_id").agg(

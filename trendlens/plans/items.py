@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.predicates import is_page_view
-from trendlens.functions.timecols import format_instant
+from trendlens.functions.timecols import format_instant, is_instant
 from trendlens.operators.ranking import number_all_within, top_n_by_count
 from trendlens.operators.reports import item_reports, write_reports
 from trendlens.operators.windows import ITEM_HOUR, SlidingWindow, sliding_counts
@@ -27,7 +27,7 @@ TOP_ITEMS = 5
 def item_views(behavior: DataFrame) -> DataFrame:
     """Page-view events with a known item and time."""
     return behavior.where(
-        is_page_view("behavior") & F.col("item_id").isNotNull() & F.col("ts_s").isNotNull()
+        is_page_view("behavior") & F.col("item_id").isNotNull() & is_instant(F.col("ts_s"))
     )
 
 

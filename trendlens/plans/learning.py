@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.functions.timecols import is_instant
 from trendlens.plans.items import item_views
 from trendlens.sources.tables import read_table
 
@@ -113,7 +114,7 @@ INTENT = ["pv", "cart", "fav"]
 
 def _pairs(behavior: DataFrame) -> DataFrame:
     """Shopper-item pairs with their start, first-hour features and 24-hour buy label."""
-    rows = behavior.where(F.col("item_id").isNotNull() & F.col("ts_s").isNotNull()).select(
+    rows = behavior.where(F.col("item_id").isNotNull() & is_instant(F.col("ts_s"))).select(
         "user_id", "item_id", "behavior", "ts_s"
     )
     starts = rows.where(F.col("behavior").isin(INTENT)).groupBy("user_id", "item_id").agg(

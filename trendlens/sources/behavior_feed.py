@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import field_at, strict_integer, strip_trailing_cr
+from trendlens.functions.timecols import instant_from_seconds
 
 STRICT = "strict"
 LENIENT = "lenient"
@@ -71,7 +72,8 @@ def behavior_events(lines: DataFrame, mode: str = STRICT) -> DataFrame:
     """Typed behavior events of the valid feed lines, repeats included.
 
     Columns: file_name, line_no, user_id, item_id, category_id, behavior,
-    ts_s, event_time.  In strict mode a malformed line fails the job.
+    ts_s, event_time.  In strict mode a malformed line fails the job.  A valid
+    line whose seconds no timestamp can hold has a null ``event_time``.
     """
     parsed = parse_behavior_lines(lines)
     if mode == STRICT:
@@ -88,7 +90,7 @@ def behavior_events(lines: DataFrame, mode: str = STRICT) -> DataFrame:
         "category_id",
         "behavior",
         "ts_s",
-        F.timestamp_seconds(F.col("ts_s")).alias("event_time"),
+        instant_from_seconds(F.col("ts_s")).alias("event_time"),
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.sources.tables import stored
+
 
 def read_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """One row per line of every file in ``folder``.
@@ -17,7 +19,8 @@ def read_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -
     without funnelling a file through one task: each split counts its lines
     (a tiny aggregate keyed by file and split offset), a running sum over the
     splits of each file gives the split's first line number, and each line
-    adds its position inside the split.
+    adds its position inside the split.  The files are read once, when this is
+    called; the lines are kept in the session's shared folder.
     """
     reader = spark.read.option("lineSep", "\n")
     if glob:
@@ -29,7 +32,8 @@ def read_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
     )
-    return number_lines(raw)
+    # Another scan could split the files differently, so positions and counts come from one stored scan.
+    return number_lines(stored(raw, "text-lines"))
 
 
 # Most splits whose offsets are broadcast to the line rows (about 100 bytes

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlens.functions.predicates import is_page_request, is_page_view
+from trendlens.functions.timecols import instant_from_seconds
 from trendlens.operators.ranking import top_n_by_count
 from trendlens.operators.reports import item_reports, page_reports
 from trendlens.operators.windows import ITEM_HOUR, PAGE_TEN_MINUTES, SlidingWindow
@@ -166,7 +167,7 @@ def behavior_stream(
     stream = with_end_of_input(
         behavior_file_stream(spark, landing, files_per_trigger), spark, layout.control, "parquet"
     )
-    return stream.withColumn("event_time", F.timestamp_seconds(F.col("ts_s")))
+    return stream.withColumn("event_time", instant_from_seconds(F.col("ts_s")))
 
 
 def _unnumbered(lines: DataFrame) -> DataFrame:
