@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import behavior_rows, lines_frame
@@ -19,6 +21,8 @@ from trendlens.plans.pages import hot_pages_of
 from trendlens.sources.access_feed import access_requests
 from trendlens.streaming import jobs
 from trendlens.streaming.jobs import masked_window_counts
+from trendlens.streaming.panes import ClosedWindows, for_closed_windows, pane_counts
+from trendlens.streaming.window_table import read_windows, replace_windows
 
 SCHEMA = "key string, behavior string, ts_s bigint"
 ARROW = pa.schema([("key", pa.string()), ("behavior", pa.string()), ("ts_s", pa.int64())])
@@ -41,13 +45,13 @@ def ev(spec, behavior="pv"):
     return (key, behavior, int(ts))
 
 
-def run(spark, tmp, batches, counts_only=True, top=None, counting=masked_window_counts):
+def run(spark, tmp, batches, counts_only=True, top=None):
     land(tmp + "/landing", batches)
     events = (
         spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(tmp + "/landing")
         .withColumn("t", F.timestamp_seconds("ts_s"))
     )
-    counts = counting(
+    counts = masked_window_counts(
         events, "key", F.col("behavior") == "pv", "t", SlidingWindow(10, 5), "0 seconds"
     )
     name = "scenario_" + os.path.basename(tmp).replace("-", "_")
@@ -87,12 +91,62 @@ def test_a_filtered_row_still_advances_time(spark, tmp_folder):
     assert run(spark, tmp_folder, batches) == expected
 
 
-def test_chained_pane_counts_close_and_advance_like_masked_counts(spark, tmp_folder):
-    from trendlens.streaming.jobs import chained_pane_counts
-
+def run_panes(spark, tmp, batches, stop_after=None):
+    """Counts of closed windows from pane counts; the stream may be stopped and started again."""
+    window, got = SlidingWindow(10, 5), []
+    folder = tmp + "/landing"
+
+    def start():
+        events = (
+            spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+            .withColumn("t", F.timestamp_seconds("ts_s"))
+        )
+        panes = pane_counts(events, "key", F.col("behavior") == "pv", "t", window, 0)
+        closed = ClosedWindows(spark, tmp + "/checkpoint/windows", "key", "string", window, 0)
+        sink = for_closed_windows(closed, lambda counts, batch_id: got.append(counts.collect()))
+        return panes.writeStream.outputMode("update").option("checkpointLocation", tmp + "/checkpoint").foreachBatch(sink).start()
+
+    cut = stop_after or len(batches)
+    land(folder, batches[:cut])
+    for more in ([], batches[cut:]):
+        if more:
+            land(folder, more, start=cut)
+        query = start()
+        query.processAllAvailable()
+        query.stop()
+    rows = [r for batch in got for r in batch]
+    out = {}
+    for r in rows:
+        out.setdefault(int(r.window_end.timestamp()), {})[r.key] = r.cnt
+    assert sum(map(len, out.values())) == len(rows), "a window was closed twice"
+    return out
+
+
+@pytest.mark.parametrize("stop_after", [None, 1])
+def test_windows_from_panes_close_once_and_advance_like_masked_counts(spark, tmp_folder, stop_after):
     batches = [[ev("a@101"), ev("a@102"), ev("b@103"), ev("c@104"), ev("a@106")], [ev("z@999", "buy")]]
     expected = {105: {"a": 2, "b": 1, "c": 1}, 110: {"a": 3, "b": 1, "c": 1}, 115: {"a": 1}}
-    assert run(spark, tmp_folder, batches, counting=chained_pane_counts) == expected
+    assert run_panes(spark, tmp_folder, batches, stop_after) == expected
+
+
+@pytest.mark.parametrize("stop_after", [None, 2])
+def test_late_rows_count_in_the_windows_that_are_open(spark, tmp_folder, stop_after):
+    batches = [[ev("a@101"), ev("a@106")], [ev("L@103"), ev("X@90")], [ev("z@999", "buy")]]
+    expected = {105: {"a": 1}, 110: {"L": 1, "a": 2}, 115: {"a": 1}}
+    assert run_panes(spark, tmp_folder, batches, stop_after) == expected
+
+
+def test_a_request_is_counted_in_one_pane(spark, tmp_folder):
+    land(tmp_folder + "/landing", [[ev(f"k{i}@{1000 + i}") for i in range(50)]])
+    events = spark.readStream.schema(SCHEMA).parquet(tmp_folder + "/landing").withColumn("t", F.timestamp_seconds("ts_s"))
+    panes = pane_counts(events, "key", F.lit(True), "t", SlidingWindow(600, 5), 60)
+    query = panes.writeStream.outputMode("update").format("memory").queryName("one_pane").option(
+        "checkpointLocation", tmp_folder + "/checkpoint"
+    ).start()
+    query.processAllAvailable()
+    states = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    query.stop()
+    assert states == 50 and spark.table("one_pane").count() == 50
 
 
 def test_one_batch_late(spark, tmp_folder):
@@ -147,28 +201,50 @@ def test_replayed_batch_overwrites_its_output(spark, tmp_folder):
     assert read_batches(spark, tmp_folder + "/out", df.schema).count() == 3
 
 
-def test_upsert_table_keeps_latest_row_per_key(spark, tmp_folder):
-    from trendlens.streaming.sinks import latest_per_key, read_batches, write_batch
+def rankings(spark, *windows):
+    """Made-up rankings: (hour, number of ranks, count) for each window."""
+    rows = [(dt.datetime(2026, 3, 1, hour, 5, tzinfo=dt.timezone.utc), rank, cnt) for hour, ranks, cnt in windows for rank in range(1, ranks + 1)]
+    return spark.createDataFrame(rows, "window_end timestamp, row_num int, cnt long")
+
 
-    a = spark.createDataFrame([(1, 1, "old"), (2, 1, "keep")], "k int, r int, v string")
-    b = spark.createDataFrame([(1, 1, "new")], "k int, r int, v string")
-    write_batch(a, tmp_folder + "/t", 0)
-    write_batch(b, tmp_folder + "/t", 1)
-    got = latest_per_key(read_batches(spark, tmp_folder + "/t", a.schema), ["k", "r"])
-    assert sorted((r.k, r.v) for r in got.collect()) == [(1, "new"), (2, "keep")]
+def test_a_rerun_with_fewer_ranks_leaves_no_old_one(spark, tmp_folder):
+    table, staging = tmp_folder + "/table", tmp_folder + "/staging"
+    replace_windows(rankings(spark, (1, 5, 7), (2, 5, 7), (3, 5, 7)), table, staging + "/0")
+    replace_windows(rankings(spark, (4, 2, 7)), table, staging + "/1")
+    # Another run: the first window has three ranks, the second one has lost its rows.
+    replace_windows(rankings(spark, (1, 3, 9), (3, 5, 9)), table, staging + "/other-0")
+    wanted = rankings(spark, (1, 3, 9), (3, 5, 9), (4, 2, 7))
+    found = read_windows(spark, table, wanted.schema)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+    on_disk = pq.read_table(table, columns=["window_end", "row_num"]).to_pylist()
+    assert len(on_disk) == len({tuple(x.values()) for x in on_disk}) == 10
 
 
-def test_rerun_with_a_new_checkpoint_replaces_older_rows(spark, tmp_folder):
-    from trendlens.streaming.sinks import batch_folder, latest_per_key, read_batches, write_batch
+def test_an_interrupted_replacement_is_completed(spark, tmp_folder):
+    table, staging = tmp_folder + "/table", tmp_folder + "/staging"
+    replace_windows(rankings(spark, (1, 5, 7)), table, staging + "/0")
+    at_once = spark.createDataFrame([(dt.datetime(2026, 3, 1, 1, 30, tzinfo=dt.timezone.utc), 1, 4)], rankings(spark, (1, 1, 1)).schema)
+    replace_windows(at_once, table, staging + "/1")
+    for folder, _, names in os.walk(table + "/block=492001"):
+        for name in names:
+            os.remove(os.path.join(folder, name))  # as if the job had stopped between removing and writing
+    replace_windows(at_once, table, staging + "/1")
+    assert read_windows(spark, table, at_once.schema).count() == 6
 
-    old = spark.createDataFrame([(1, 1, "old")], "k int, r int, v string")
-    new = spark.createDataFrame([(1, 1, "new")], "k int, r int, v string")
-    write_batch(old, tmp_folder + "/t", 5)
-    for name in os.listdir(batch_folder(tmp_folder + "/t", 5)):
-        os.utime(f"{batch_folder(tmp_folder + '/t', 5)}/{name}", (1_000_000_000, 1_000_000_000))
-    write_batch(new, tmp_folder + "/t", 0)
-    got = latest_per_key(read_batches(spark, tmp_folder + "/t", old.schema), ["k", "r"])
-    assert [tuple(r) for r in got.collect()] == [(1, 1, "new")]
+
+def test_sql_table_is_replaced_by_a_run_with_a_new_checkpoint(spark, tmp_folder):
+    landing, work = tmp_folder + "/landing", tmp_folder + "/job"
+    micros = (9, 999, 1, "pv", 1_511_658_000_000_000, 0)  # a time in microseconds is no known time
+    land(landing, [[*fixture_files()[0], micros], *fixture_files()[1:]], BEHAVIOR_ARROW)
+    for attempt in range(2):
+        queries = jobs.start_hot_items_sql(spark, landing, work, files_per_trigger=2, poll="0 seconds")
+        jobs.run_available(queries)
+        jobs.end_input(spark, work, "parquet")
+        jobs.run_available(queries)
+        jobs.stop(queries)
+        streamed, batch = jobs.read_output(spark, work, "hot_items_sql", jobs.ITEM_RANKED), hot_items_of(behavior_rows(spark, FIXTURE))
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+        os.rename(work + "/checkpoint_hot_items_sql", f"{work}/old_{attempt}")
 
 
 def test_page_report_stream_equals_the_batch_reports(spark, tmp_folder):

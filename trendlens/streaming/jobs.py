@@ -9,6 +9,7 @@ job wrote as batch DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,14 +26,8 @@ from trendlens.sources.access_feed import access_requests, parse_access_lines
 from trendlens.sources.behavior_feed import LENIENT, behavior_events, parse_behavior_lines
 from trendlens.sources.text_lines import number_lines
 from trendlens.sources.views import register_behavior_view
-from trendlens.streaming.sinks import (
-    BATCH_COL,
-    WRITTEN_COL,
-    for_each_batch,
-    latest_per_key,
-    read_batches,
-    write_batch,
-)
+from trendlens.streaming.panes import ClosedWindows, for_closed_windows, pane_counts
+from trendlens.streaming.sinks import for_each_batch, read_batches, write_batch
 from trendlens.streaming.sources import (
     END_OF_INPUT_ACCESS_LINE,
     END_OF_INPUT_BEHAVIOR_LINE,
@@ -41,15 +36,12 @@ from trendlens.streaming.sources import (
     text_file_stream,
     with_end_of_input,
 )
+from trendlens.streaming.window_table import read_windows, replace_windows
 
 ITEM_DELAY = "0 seconds"  # items: event time is trusted as it arrives
-PAGE_DELAY = "60 seconds"  # pages: one minute of allowed disorder
+PAGE_DELAY_S = 60  # pages: one minute of allowed disorder
 # How often a running job looks for new files.
 POLL = "1 second"
-# Whether page windows are fed by chained per-pane counts (see
-# chained_pane_counts).  Worth it when keys see many events per 5-second
-# pane; with few, the second state store costs more than it saves.
-CHAINED_PANES = False
 
 ITEM_RANKED = T.StructType([
     T.StructField("window_end", T.TimestampType()),
@@ -68,6 +60,12 @@ PAGE_RANKED = T.StructType([
     T.StructField("cnt", T.LongType()),
     T.StructField("row_num", T.IntegerType()),
 ])
+IP_RANKED = T.StructType([
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("cnt", T.LongType()),
+    T.StructField("row_num", T.IntegerType()),
+])
 PAGE_COUNTS = T.StructType([
     T.StructField("window_end", T.TimestampType()),
     T.StructField("url", T.StringType()),
@@ -129,34 +127,6 @@ def masked_window_counts(
     )
 
 
-def chained_pane_counts(
-    events: DataFrame,
-    key: str,
-    keep: Column,
-    time_col: str,
-    window: SlidingWindow,
-    delay: str,
-) -> DataFrame:
-    """Like ``masked_window_counts``, but counting per slide-sized pane first.
-
-    A first stateful aggregation counts each key per pane; when a pane closes,
-    its count feeds a second aggregation over the sliding windows, keyed on
-    the pane's event time (``window_time``).  A key with many events per pane
-    then updates its ``size / slide`` window states once per pane instead of
-    once per event.
-    """
-    masked = events.select(F.when(keep, F.col(key)).alias(key), F.col(time_col)).withWatermark(
-        time_col, delay
-    )
-    panes = masked.groupBy(F.window(time_col, _duration(window.slide_s)), key).agg(
-        F.count(key).alias("c")
-    ).where(F.col("c") > 0)
-    counts = panes.groupBy(
-        F.window(F.window_time("window"), _duration(window.size_s), _duration(window.slide_s)), key
-    ).agg(F.sum("c").alias("cnt"))
-    return counts.select(F.col("window.end").alias("window_end"), key, "cnt")
-
-
 # --- inputs -----------------------------------------------------------------
 
 
@@ -209,17 +179,47 @@ def _writer(df: DataFrame, layout: Layout, name: str) -> DataStreamWriter:
     ).trigger(processingTime=layout.poll)
 
 
-def _start_ranked(counts: DataFrame, layout: Layout, key: str, n: int, name: str) -> StreamingQuery:
-    """Rank each micro-batch's closed windows and write them idempotently."""
+Sink = Callable[[DataFrame, int], None]  # writes the closed windows' counts of one micro-batch
+
+
+def _start_closed(counts: DataFrame, layout: Layout, name: str, sink: Sink) -> StreamingQuery:
+    """Hand the counts of closed windows to ``sink``, batch by batch."""
+    return _writer(counts, layout, name).outputMode("append").foreachBatch(for_each_batch(sink)).start()
+
+
+def _start_paned(panes: DataFrame, layout: Layout, key: str, name: str, sink: Sink) -> StreamingQuery:
+    """The same for a stream of page panes, whose windows are assembled as they close."""
+    folder = layout.path(f"checkpoint_{name}/windows")
+    windows = ClosedWindows(panes.sparkSession, folder, key, "string", PAGE_TEN_MINUTES, PAGE_DELAY_S)
+    return _writer(panes, layout, name).outputMode("update").foreachBatch(for_closed_windows(windows, sink)).start()
+
+
+def _ranked_sink(layout: Layout, key: str, n: int, name: str) -> Sink:
+    """Rank closed windows and write them idempotently."""
     out = layout.path(name)
 
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n_by_count(batch, ["window_end"], key, n).select(
+    def rank(counts: DataFrame, batch_id: int) -> None:
+        ranked = top_n_by_count(counts, ["window_end"], key, n).select(
             "window_end", key, "cnt", "row_num"
         )
         write_batch(ranked, out, batch_id)
 
-    return _writer(counts, layout, name).outputMode("append").foreachBatch(for_each_batch(rank)).start()
+    return rank
+
+
+def _sql_table_sink(layout: Layout, name: str, rank_sql: str) -> Sink:
+    """Rank closed windows in SQL and replace their rankings in a result table."""
+
+    def rank(counts: DataFrame, batch_id: int) -> None:
+        view = f"closed_{name}_{batch_id}"
+        counts.createOrReplaceTempView(view)
+        try:
+            ranked = counts.sparkSession.sql(rank_sql.format(batch=view))
+            replace_windows(ranked, layout.path(name), layout.path(f"checkpoint_{name}/staged/{batch_id}"))
+        finally:
+            counts.sparkSession.catalog.dropTempView(view)
+
+    return rank
 
 
 def _start_counts(counts: DataFrame, layout: Layout, name: str) -> StreamingQuery:
@@ -233,9 +233,7 @@ def _start_counts(counts: DataFrame, layout: Layout, name: str) -> StreamingQuer
     )
 
 
-def _start_reports(
-    counts: DataFrame, layout: Layout, key: str, n: int, render, name: str, echo: bool = False
-) -> StreamingQuery:
+def _report_sink(layout: Layout, key: str, n: int, render, name: str, echo: bool = False) -> Sink:
     """Rank closed windows and append one text report per window.
 
     Each batch writes its reports both as text (as printed) and as a
@@ -261,7 +259,7 @@ def _start_reports(
         finally:
             reports.unpersist()
 
-    return _writer(counts, layout, name).outputMode("append").foreachBatch(for_each_batch(report)).start()
+    return report
 
 
 # --- behavior jobs ----------------------------------------------------------------
@@ -284,7 +282,7 @@ def start_hot_items(spark, landing, work_dir, n: int = 5, files_per_trigger=None
     """Top ``n`` items per sliding hour, each window emitted once after it closes."""
     layout = Layout(work_dir, poll)
     counts = item_counts_stream(spark, landing, layout, files_per_trigger)
-    return [_start_ranked(counts, layout, "item_id", n, "hot_items")]
+    return [_start_closed(counts, layout, "hot_items", _ranked_sink(layout, "item_id", n, "hot_items"))]
 
 
 def start_hot_items_report(
@@ -293,7 +291,8 @@ def start_hot_items_report(
     """Hot items as one text report per closed window (``echo`` also prints them)."""
     layout = Layout(work_dir, poll)
     counts = item_counts_stream(spark, landing, layout, files_per_trigger)
-    return [_start_reports(counts, layout, "item_id", n, item_reports, "hot_items_report", echo)]
+    sink = _report_sink(layout, "item_id", n, item_reports, "hot_items_report", echo)
+    return [_start_closed(counts, layout, "hot_items_report", sink)]
 
 
 # Streaming SQL over a watermarked view.  Non-views are masked, not filtered,
@@ -338,23 +337,10 @@ def start_sql_item_counts(spark, landing, work_dir, files_per_trigger=None, poll
 
 
 def start_hot_items_sql(spark, landing, work_dir, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
-    """SQL top-5 items per sliding hour, upserted into a table keyed by (window_end, row_num)."""
+    """SQL top-5 items per sliding hour, kept in a table that is replaced window by window."""
     layout = Layout(work_dir, poll)
     counts = sql_item_counts_stream(spark, landing, layout, files_per_trigger)
-    out = layout.path("hot_items_sql")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        name = f"closed_item_counts_{batch_id}"
-        batch.createOrReplaceTempView(name)
-        try:
-            write_batch(batch.sparkSession.sql(STREAM_RANK_SQL.format(batch=name)), out, batch_id)
-        finally:
-            batch.sparkSession.catalog.dropTempView(name)
-
-    q = _writer(counts, layout, "hot_items_sql").outputMode("append").foreachBatch(
-        for_each_batch(upsert)
-    ).start()
-    return [q]
+    return [_start_closed(counts, layout, "hot_items_sql", _sql_table_sink(layout, "hot_items_sql", STREAM_RANK_SQL))]
 
 
 def start_hot_items_from_log(
@@ -364,7 +350,7 @@ def start_hot_items_from_log(
     layout = Layout(work_dir, poll)
     events = behavior_log_stream(spark, landing, layout, files_per_trigger)
     counts = masked_window_counts(events, "item_id", is_page_view("behavior"), "event_time", ITEM_HOUR, ITEM_DELAY)
-    ranked = _start_ranked(counts, layout, "item_id", n, "hot_items_from_log")
+    ranked = _start_closed(counts, layout, "hot_items_from_log", _ranked_sink(layout, "item_id", n, "hot_items_from_log"))
     quarantine = _start_line_split(
         spark, landing, layout, files_per_trigger, parse_behavior_lines, None, "behavior_quarantine"
     )
@@ -423,16 +409,12 @@ def start_access_ingest(spark, landing, work_dir, files_per_trigger=None, poll:
 # --- access-log jobs --------------------------------------------------------------
 
 
-def page_counts_stream(
-    spark, landing, layout, files_per_trigger=None, filtered: bool = True, chained: bool | None = None
+def request_panes(
+    spark: SparkSession, landing: str, layout: Layout, files_per_trigger: int | None, key: str, keep: Column
 ) -> DataFrame:
-    """Streaming GET non-asset requests per URL and 10-minute window sliding by 5 s."""
-    if chained is None:
-        chained = CHAINED_PANES
+    """Streaming requests per key and 5-second pane, one minute of allowed disorder."""
     requests = request_stream(spark, landing, layout, files_per_trigger)
-    keep = is_page_request("method", "url") if filtered else F.lit(True)
-    counting = chained_pane_counts if chained else masked_window_counts
-    return counting(requests, "url", keep, "event_time", PAGE_TEN_MINUTES, PAGE_DELAY)
+    return pane_counts(requests, key, keep, "event_time", PAGE_TEN_MINUTES, PAGE_DELAY_S)
 
 
 def _quarantine_access(spark, landing, layout, files_per_trigger) -> StreamingQuery:
@@ -442,16 +424,34 @@ def _quarantine_access(spark, landing, layout, files_per_trigger) -> StreamingQu
 
 
 def start_page_counts(spark, landing, work_dir, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
+    """GET non-asset requests per URL and 10-minute window sliding by 5 s, once the window has closed."""
     layout = Layout(work_dir, poll)
-    counts = page_counts_stream(spark, landing, layout, files_per_trigger)
-    return [_start_counts(counts, layout, "page_counts"), _quarantine_access(spark, landing, layout, files_per_trigger)]
+    panes = request_panes(spark, landing, layout, files_per_trigger, "url", is_page_request("method", "url"))
+
+    def write(counts: DataFrame, batch_id: int) -> None:
+        write_batch(counts, layout.path("page_counts"), batch_id)
+
+    return [
+        _start_paned(panes, layout, "url", "page_counts", write),
+        _quarantine_access(spark, landing, layout, files_per_trigger),
+    ]
 
 
 def start_hot_pages(spark, landing, work_dir, n: int = 3, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
     layout = Layout(work_dir, poll)
-    counts = page_counts_stream(spark, landing, layout, files_per_trigger)
+    panes = request_panes(spark, landing, layout, files_per_trigger, "url", is_page_request("method", "url"))
     return [
-        _start_ranked(counts, layout, "url", n, "hot_pages"),
+        _start_paned(panes, layout, "url", "hot_pages", _ranked_sink(layout, "url", n, "hot_pages")),
+        _quarantine_access(spark, landing, layout, files_per_trigger),
+    ]
+
+
+def start_hot_ips(spark, landing, work_dir, n: int = 5, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
+    """Top ``n`` client IPs by requests of any kind, to notice crawlers while they crawl."""
+    layout = Layout(work_dir, poll)
+    panes = request_panes(spark, landing, layout, files_per_trigger, "ip", F.lit(True))
+    return [
+        _start_paned(panes, layout, "ip", "hot_ips", _ranked_sink(layout, "ip", n, "hot_ips")),
         _quarantine_access(spark, landing, layout, files_per_trigger),
     ]
 
@@ -461,21 +461,22 @@ def start_hot_pages_report(
 ) -> list[StreamingQuery]:
     """Hot pages as one text report per closed window (``echo`` also prints them)."""
     layout = Layout(work_dir, poll)
-    counts = page_counts_stream(spark, landing, layout, files_per_trigger)
+    panes = request_panes(spark, landing, layout, files_per_trigger, "url", is_page_request("method", "url"))
     return [
-        _start_reports(counts, layout, "url", n, page_reports, "hot_pages_report", echo),
+        _start_paned(panes, layout, "url", "hot_pages_report", _report_sink(layout, "url", n, page_reports, "hot_pages_report", echo)),
         _quarantine_access(spark, landing, layout, files_per_trigger),
     ]
 
 
-STREAM_PAGE_COUNTS_SQL = """
-SELECT window.start AS window_start, window.end AS window_end, url, count(url) AS cnt
+# Requests per URL and pane over the watermarked view; the windows are ranked as they close.
+STREAM_PAGE_PANES_SQL = """
+SELECT url, unix_seconds(window.start) div 5 AS pane, count(url) AS c, max(event_time) AS latest
 FROM {view}
-GROUP BY window(event_time, '10 minutes', '5 seconds'), url
+GROUP BY window(event_time, '5 seconds'), url
 """
 
 STREAM_PAGE_RANK_SQL = """
-SELECT url, cnt, window_start, window_end, row_num
+SELECT url, cnt, window_end - INTERVAL 10 MINUTES AS window_start, window_end, row_num
 FROM (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, url) AS row_num
     FROM {batch}
@@ -485,27 +486,13 @@ WHERE row_num <= 5
 
 
 def start_hot_pages_sql(spark, landing, work_dir, files_per_trigger=None, view: str = "request_stream", poll: str = POLL) -> list[StreamingQuery]:
-    """SQL top-5 URLs over all requests, upserted into a table keyed by (window_end, row_num)."""
+    """SQL top-5 URLs over all requests, kept in a table that is replaced window by window."""
     layout = Layout(work_dir, poll)
-    requests = request_stream(spark, landing, layout, files_per_trigger).withWatermark(
-        "event_time", PAGE_DELAY
-    )
+    kept_for = f"{PAGE_DELAY_S + PAGE_TEN_MINUTES.size_s} seconds"
+    requests = request_stream(spark, landing, layout, files_per_trigger).withWatermark("event_time", kept_for)
     requests.createOrReplaceTempView(view)
-    counts = spark.sql(STREAM_PAGE_COUNTS_SQL.format(view=view))
-    out = layout.path("hot_pages_sql")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        name = f"closed_page_counts_{batch_id}"
-        batch.createOrReplaceTempView(name)
-        try:
-            write_batch(batch.sparkSession.sql(STREAM_PAGE_RANK_SQL.format(batch=name)), out, batch_id)
-        finally:
-            batch.sparkSession.catalog.dropTempView(name)
-
-    q = _writer(counts, layout, "hot_pages_sql").outputMode("append").foreachBatch(
-        for_each_batch(upsert)
-    ).start()
-    return [q]
+    panes = spark.sql(STREAM_PAGE_PANES_SQL.format(view=view))
+    return [_start_paned(panes, layout, "url", "hot_pages_sql", _sql_table_sink(layout, "hot_pages_sql", STREAM_PAGE_RANK_SQL))]
 
 
 # --- driving and reading --------------------------------------------------------------
@@ -528,17 +515,16 @@ def stop(queries: list[StreamingQuery]) -> None:
         q.stop()
 
 
-def read_output(spark: SparkSession, work_dir: str, name: str, schema: T.StructType, upsert_keys=None) -> DataFrame:
-    """Read a job's output table.  Upsert tables resolve to the latest row per key."""
+def read_output(spark: SparkSession, work_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Read what a job has written so far, empty before its first result."""
     path = Layout(work_dir).path(name)
-    if name.endswith("counts"):
+    if name.endswith("_sql"):
+        return read_windows(spark, path, schema)
+    if name.endswith("item_counts"):
         try:
             return spark.read.schema(schema).parquet(path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return spark.createDataFrame([], schema)
             raise
-    rows = read_batches(spark, path, schema)
-    if upsert_keys:
-        return latest_per_key(rows, upsert_keys)
-    return rows.drop(BATCH_COL, WRITTEN_COL)
+    return read_batches(spark, path, schema)

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
-WRITTEN_COL = "written_at"
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -22,30 +20,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``write_batch`` under ``root``, with their batch and the time of writing (empty when none yet)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+    """All rows written by ``write_batch`` under ``root`` (empty when none yet)."""
     try:
-        return spark.read.schema(full).parquet(root).withColumn(
-            WRITTEN_COL, F.col("_metadata.file_modification_time")
-        )
+        return spark.read.schema(schema).parquet(root).select(schema.names)
     except Exception as err:  # a sink that has not written a batch yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full.add(WRITTEN_COL, T.TimestampType()))
+            return spark.createDataFrame([], schema)
         raise
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Resolve an upsert table: for each key, the row written last.
-
-    The time of writing decides before the batch number, because a job that
-    starts again with a new checkpoint counts its batches from zero.  Each key
-    has at most one row per batch, so the groups are as small as the number of
-    times a key was rewritten.
-    """
-    latest = Window.partitionBy(*keys).orderBy(F.col(WRITTEN_COL).desc(), F.col(BATCH_COL).desc())
-    return df.withColumn("_v", F.row_number().over(latest)).where("_v = 1").drop("_v", BATCH_COL, WRITTEN_COL)
-
-
 def for_each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a per-batch writer so an empty micro-batch writes nothing.
 
