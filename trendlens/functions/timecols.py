@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 REPORT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.S"
 
 
-# A timestamp holds about 9.22e12 seconds either side of 1970; the rest is room for window ends.
-LAST_SECOND = 9_223_371_000_000
+# Known times lie in the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def is_instant(seconds: Column) -> Column:
-    """True for epoch seconds that a timestamp can hold.
+    """True for epoch seconds in the years 1 to 9999.
 
-    A feed that sends microseconds as seconds gives times far beyond it.
-    Such a row has no known time, like one whose time is missing.
+    A feed that sends milli- or microseconds as seconds gives times far
+    beyond them.  Such a row has no known time, like one without a time.
     """
-    return seconds.between(-LAST_SECOND, LAST_SECOND)
+    return seconds.between(FIRST_SECOND, LAST_SECOND)
 
 
 def instant_from_seconds(seconds: Column) -> Column:
-    """Epoch seconds -> timestamp (an instant), null if no timestamp can hold them."""
+    """Epoch seconds -> timestamp (an instant), null outside the years 1 to 9999."""
     return F.when(is_instant(seconds), F.timestamp_seconds(seconds))
 
 

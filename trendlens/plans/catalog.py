@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trendlens.plans import analytics, ingest, items, learning, movement, pages, sketches, tables, timeliness
+from trendlens.plans import analytics, ingest, items, learning, movement, pages, sketches, tables, timeliness, visits
 
 JOBS = {
     # ingest and audits
@@ -49,6 +49,10 @@ JOBS = {
     "item_behavior_funnel": analytics.item_behavior_funnel,
     "behavior_dedup": analytics.behavior_dedup,
     "hot_items_deduplicated": analytics.hot_items_deduplicated,
+    # sessions and recommendations
+    "hot_items_sessionized": visits.hot_items_sessionized,
+    "page_entries_exits": visits.page_entries_exits,
+    "bought_after_viewing": visits.bought_after_viewing,
     # lateness
     "late_row_audit": timeliness.late_row_audit,
     "late_rows_by_delay": timeliness.late_rows_by_delay,

@@ -73,7 +73,7 @@ def behavior_events(lines: DataFrame, mode: str = STRICT) -> DataFrame:
 
     Columns: file_name, line_no, user_id, item_id, category_id, behavior,
     ts_s, event_time.  In strict mode a malformed line fails the job.  A valid
-    line whose seconds no timestamp can hold has a null ``event_time``.
+    line whose time lies outside the years 1 to 9999 has a null ``event_time``.
     """
     parsed = parse_behavior_lines(lines)
     if mode == STRICT:
