@@ -26,6 +26,7 @@ from trendlens.sources.access_feed import access_requests, parse_access_lines
 from trendlens.sources.behavior_feed import LENIENT, behavior_events, parse_behavior_lines
 from trendlens.sources.text_lines import number_lines
 from trendlens.sources.views import register_behavior_view
+from trendlens.streaming.carts import WaitingCarts, for_abandoned_carts
 from trendlens.streaming.panes import ClosedWindows, for_closed_windows, pane_counts
 from trendlens.streaming.sinks import for_each_batch, read_batches, write_batch
 from trendlens.streaming.sources import (
@@ -78,6 +79,11 @@ PAGE_RANKED_SQL = T.StructType([
     T.StructField("window_end", T.TimestampType()),
     T.StructField("row_num", T.IntegerType()),
 ])
+ABANDONED_CARTS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("cart_time", T.TimestampType()),
+])
 REPORTS = T.StructType([
     T.StructField("window_end", T.TimestampType()),
     T.StructField("report", T.StringType()),
@@ -357,6 +363,18 @@ def start_hot_items_from_log(
     return [ranked, quarantine]
 
 
+def start_abandoned_carts(spark, landing, work_dir, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
+    """Carted items that the shopper hasn't bought within a day, each reported once."""
+    layout = Layout(work_dir, poll)
+    events = behavior_stream(spark, landing, layout, files_per_trigger)
+    waiting = WaitingCarts(spark, layout.path("checkpoint_abandoned_carts/waiting"))
+
+    def write(carts: DataFrame, batch_id: int) -> None:
+        write_batch(carts, layout.path("abandoned_carts"), batch_id)
+
+    return [_writer(events, layout, "abandoned_carts").foreachBatch(for_abandoned_carts(waiting, write)).start()]
+
+
 # --- line-numbered ingest -----------------------------------------------------------
 
 

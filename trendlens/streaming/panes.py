@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.windows import SlidingWindow, floor_div, int_range
-from trendlens.sources.blocks import BlockTable, names_in, write_marker
+from trendlens.sources.blocks import BlockTable
+from trendlens.streaming.progress import Progress
+from trendlens.streaming.sinks import for_each_batch
 
 # Panes per time block of the store, in windows.
 WINDOWS_PER_BLOCK = 6
@@ -42,35 +44,30 @@ class ClosedWindows:
     """Turns the changed panes of each micro-batch into the counts of the windows that closed.
 
     ``folder`` belongs to the stream's checkpoint: a stream that starts with
-    a new checkpoint starts with no panes.  Under it lie ``panes``, and in
-    ``closed`` an empty marker ``N-E`` for each batch N, after which all
-    windows up to number E had closed.  A repeated batch finds the marker
-    before its own and closes the same windows again.
+    a new checkpoint starts with no panes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, key_type: str, window: SlidingWindow, delay_s: int):
-        self.spark, self.folder, self.key, self.window, self.delay_s = spark, folder, key, window, delay_s
+        self.key, self.window, self.delay_s = key, window, delay_s
         self.block = WINDOWS_PER_BLOCK * window.fanout
         self.panes = BlockTable(spark, f"{folder}/panes", f"{key} {key_type}, pane long, c long")
-        self.closed = {}
-        for name in names_in(spark, f"{folder}/closed"):
-            batch, _, end = name.partition("-")
-            self.closed[int(batch)] = int(end)
+        self.closed = Progress(spark, f"{folder}/closed")  # number of the last closed window
 
-    def after(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Store the batch's panes; counts per (window_end, key) of the windows it closed, None if it closed none."""
+    def store(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """Keep the batch's panes; the last window closed before the batch and after it."""
         panes = batch.where(F.col(self.key).isNotNull()).select(self.key, "pane", "c")
         self.panes.write(panes.withColumn("block", floor_div(F.col("pane"), self.block)).withColumn("part", F.lit(batch_id)))
-        before = max((end for number, end in self.closed.items() if number < batch_id), default=None)
+        earlier = self.closed.before(batch_id)
+        before = None if earlier is None else earlier[1]
         latest = batch.agg(F.max(F.unix_seconds("latest"))).first()[0]
         if latest is None:
-            return None
+            return before, before
         until = (latest - self.delay_s) // self.window.slide_s
-        if before is not None and until <= before:
-            return None
-        self.closed[batch_id] = until
+        return before, until if before is None else max(before, until)
 
-        first = (before + 1 - self.window.fanout) // self.block if before is not None else None
+    def counts(self, batch_id: int, before: int | None, until: int) -> DataFrame:
+        """Counts per (window_end, key) of the windows after number ``before`` up to ``until``."""
+        first = None if before is None else (before + 1 - self.window.fanout) // self.block
         blocks = {x for x in self.panes.blocks() if x <= until // self.block and (first is None or x >= first)}
         # A pane only ever grows, so its largest count is the newest.
         totals = self.panes.read(blocks).where(F.col("part") <= batch_id).groupBy(self.key, "pane").agg(F.max("c").alias("c"))
@@ -80,29 +77,20 @@ class ClosedWindows:
         counts = spread.groupBy("end_index", self.key).agg(F.sum("c").alias("cnt"))
         return counts.select(self.window.end_time(F.col("end_index")).alias("window_end"), self.key, "cnt")
 
-    def done(self, batch_id: int) -> None:
-        """Note that the results of the batch's windows are written."""
-        if batch_id in self.closed:
-            write_marker(self.spark, f"{self.folder}/closed", f"{batch_id}-{self.closed[batch_id]}")
-
 
 def for_closed_windows(
     windows: ClosedWindows, fn: Callable[[DataFrame, int], None]
 ) -> Callable[[DataFrame, int], None]:
     """A per-batch writer that hands ``fn`` the counts of the windows that a batch of panes closed."""
+    write = for_each_batch(fn)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            counts = windows.after(batch, batch_id)
-            if counts is not None:
-                counts.persist()
-                try:
-                    if not counts.isEmpty():
-                        fn(counts, batch_id)
-                finally:
-                    counts.unpersist()
-            windows.done(batch_id)
+            before, until = windows.store(batch, batch_id)
+            if until is not None and until != before:
+                write(windows.counts(batch_id, before, until), batch_id)
+                windows.closed.complete(batch_id, until)
         finally:
             batch.unpersist()
 
