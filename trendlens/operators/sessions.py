@@ -32,10 +32,10 @@ def with_pieces(events: DataFrame, key: str, time_s: str, gap_s: int) -> DataFra
 def with_sessions(pieces: DataFrame, key: str, gap_s: int) -> DataFrame:
     """Add ``session``, the time of the first event of the session that a piece belongs to.
 
-    ``pieces`` has one row per key and ``piece``, with the time of its last
-    event in ``piece_end``.
+    A piece has the time of its last event in ``piece_end``.  Pieces may
+    overlap, as those of requests that arrived out of order do.
     """
     order = Window.partitionBy(key).orderBy("piece")
-    silent = F.col("piece") - F.lag("piece_end").over(order)
+    silent = F.col("piece") - F.max("piece_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(silent.isNull() | (silent > gap_s), F.col("piece"))
     return pieces.withColumn("_begins", begins).withColumn("session", F.max("_begins").over(order)).drop("_begins")

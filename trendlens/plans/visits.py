@@ -42,35 +42,42 @@ def hot_items_sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_items_of(read_table(spark, base_dir, "user_behavior"))
 
 
-def visits_of(requests: DataFrame) -> DataFrame:
-    """Site visits of each client IP: first and last URL, and whether all requests were for one URL.
+def _summed(rows: DataFrame, by: str, last: str, end: str) -> DataFrame:
+    """Sum up the requests of each client and ``by``, with the time of the last one as ``end``."""
+    return rows.groupBy("ip", by).agg(
+        F.max(last).alias(end), F.sum("requests").alias("requests"),
+        F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.min("low").alias("low"), F.max("high").alias("high"),
+    )
+
 
-    Requests of one second are ordered by file name and line number.  They
-    are summed up first, so a busy client leaves one row per second.
+def visit_pieces(requests: DataFrame) -> DataFrame:
+    """The requests of each client IP, summed up for every stretch inside an hour without a long silence.
+
+    ``entry`` and ``exit`` are the first and last request: time, file name,
+    line number and URL, which is also their order.  ``low`` and ``high`` are
+    the smallest and greatest URL.  Requests are summed up per second first,
+    so a busy client leaves one row per second.
     """
-    place = F.struct("file_name", "line_no")
+    request = F.struct("ts_s", "file_name", "line_no", "url")
     seconds = with_seconds(requests).groupBy("ip", "ts_s").agg(
-        F.min_by("url", place).alias("entry"), F.max_by("url", place).alias("exit"),
+        F.count(F.lit(1)).alias("requests"), F.min(request).alias("entry"), F.max(request).alias("exit"),
         F.min("url").alias("low"), F.max("url").alias("high"),
     )
+    return _summed(with_pieces(seconds, "ip", "ts_s", SILENCE_S), "piece", "ts_s", "piece_end")
 
-    def summed(rows: DataFrame, by: str, first: str, last: str, end: str) -> DataFrame:
-        return rows.groupBy("ip", by).agg(
-            F.max(last).alias(end), F.min_by("entry", first).alias("entry"), F.max_by("exit", last).alias("exit"),
-            F.min("low").alias("low"), F.max("high").alias("high"),
-        )
 
-    pieces = summed(with_pieces(seconds, "ip", "ts_s", SILENCE_S), "piece", "ts_s", "ts_s", "piece_end")
-    visits = summed(with_sessions(pieces, "ip", SILENCE_S), "session", "piece", "piece_end", "session_end")
-    return visits.select("ip", "session", "session_end", "entry", "exit", (F.col("low") == F.col("high")).alias("single"))
+def joined_visits(pieces: DataFrame) -> DataFrame:
+    """Site visits from their pieces; ``session`` is the time of a visit's first request."""
+    return _summed(with_sessions(pieces, "ip", SILENCE_S), "session", "piece_end", "session_end")
 
 
 def entries_exits_of(requests: DataFrame) -> DataFrame:
     """Per day and URL, visits that begin there, end there, or see nothing else."""
-    visits = visits_of(requests).withColumn("day", epoch_day(F.col("session")))
+    visits = joined_visits(visit_pieces(requests)).withColumn("day", epoch_day(F.col("session")))
+    single = (F.col("low") == F.col("high")).cast("int")
     ends = F.inline(F.array(
-        F.struct(F.col("entry").alias("url"), F.lit(1).alias("entered"), F.lit(0).alias("left"), F.col("single").cast("int").alias("bounced")),
-        F.struct(F.col("exit").alias("url"), F.lit(0).alias("entered"), F.lit(1).alias("left"), F.lit(0).alias("bounced")),
+        F.struct(F.col("entry.url").alias("url"), F.lit(1).alias("entered"), F.lit(0).alias("left"), single.alias("bounced")),
+        F.struct(F.col("exit.url").alias("url"), F.lit(0).alias("entered"), F.lit(1).alias("left"), F.lit(0).alias("bounced")),
     ))
     return visits.select("day", ends).groupBy("day", "url").agg(
         F.sum("entered").alias("entries"), F.sum("left").alias("exits"), F.sum("bounced").alias("bounces")

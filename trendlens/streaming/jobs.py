@@ -37,6 +37,7 @@ from trendlens.streaming.sources import (
     text_file_stream,
     with_end_of_input,
 )
+from trendlens.streaming.visits import OpenVisits, for_finished_visits
 from trendlens.streaming.window_table import read_windows, replace_windows
 
 ITEM_DELAY = "0 seconds"  # items: event time is trusted as it arrives
@@ -84,6 +85,14 @@ ABANDONED_CARTS = T.StructType([
     T.StructField("item_id", T.LongType()),
     T.StructField("cart_time", T.TimestampType()),
 ])
+VISITS = T.StructType([
+    T.StructField("ip", T.StringType()),
+    T.StructField("visit_start", T.TimestampType()),
+    T.StructField("visit_end", T.TimestampType()),
+    T.StructField("requests", T.LongType()),
+    T.StructField("first_url", T.StringType()),
+    T.StructField("last_url", T.StringType()),
+])
 REPORTS = T.StructType([
     T.StructField("window_end", T.TimestampType()),
     T.StructField("report", T.StringType()),
@@ -474,6 +483,24 @@ def start_hot_ips(spark, landing, work_dir, n: int = 5, files_per_trigger=None,
     ]
 
 
+def start_visits(spark, landing, work_dir, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
+    """Finished site visits, each once when its client has been silent for half an hour."""
+    layout = Layout(work_dir, poll)
+    lines = with_end_of_input(text_file_stream(spark, landing, files_per_trigger), spark, layout.control, "text")
+    open_visits = OpenVisits(spark, layout.path("checkpoint_visits/visits"), PAGE_DELAY_S)
+
+    def parse(batch: DataFrame) -> DataFrame:
+        return access_requests(number_lines(batch.withColumn("pos", F.monotonically_increasing_id())), LENIENT)
+
+    def write(visits: DataFrame, batch_id: int) -> None:
+        write_batch(visits, layout.path("visits"), batch_id)
+
+    return [
+        _writer(lines, layout, "visits").foreachBatch(for_finished_visits(open_visits, parse, write)).start(),
+        _quarantine_access(spark, landing, layout, files_per_trigger),
+    ]
+
+
 def start_hot_pages_report(
     spark, landing, work_dir, n: int = 3, files_per_trigger=None, poll: str = POLL, echo: bool = False
 ) -> list[StreamingQuery]:
