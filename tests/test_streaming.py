@@ -18,6 +18,7 @@ from trendlens.operators.reports import page_reports
 from trendlens.operators.windows import SlidingWindow
 from trendlens.plans.items import hot_items_of
 from trendlens.plans.pages import hot_pages_of
+from trendlens.plans.timeliness import dropped_views
 from trendlens.sources.access_feed import access_requests
 from trendlens.streaming import jobs
 from trendlens.streaming.jobs import masked_window_counts
@@ -192,6 +193,20 @@ def test_stream_restart_and_end_of_input_equal_batch(spark, tmp_folder):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_views_that_the_stream_dropped_are_reported(spark, tmp_folder):
+    late = (7, 106, 1, "pv", 1_511_650_000, 4)
+    land(tmp_folder + "/landing", [*fixture_files(), [(1, 1, 1, "buy", 1_511_900_000, 4)], [late]], BEHAVIOR_ARROW)
+    queries = jobs.start_item_counts(spark, tmp_folder + "/landing", tmp_folder + "/job", files_per_trigger=1, poll="0 seconds")
+    jobs.run_available(queries)
+    jobs.end_input(spark, tmp_folder + "/job", "parquet")
+    jobs.run_available(queries)
+    jobs.stop(queries)
+    emitted = jobs.read_output(spark, tmp_folder + "/job", "item_counts", jobs.ITEM_COUNTS)
+    found = dropped_views(emitted, behavior_rows(spark, [*FIXTURE, late])).collect()
+    assert sorted(r.window_end.timestamp() for r in found) == [1_511_650_200 + 300 * i for i in range(12)]
+    assert {(r.item_id, r.dropped) for r in found} == {(106, 1)}
+
+
 def test_replayed_batch_overwrites_its_output(spark, tmp_folder):
     from trendlens.streaming.sinks import read_batches, write_batch
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from trendlens.operators.ranking import number_all_within, number_within
-from trendlens.plans.timeliness import event_time_disorder
+from trendlens.plans.pages import requests_of
+from trendlens.plans.timeliness import LOSS_PERMILLE, LagSummaries, event_time_disorder
 
 
 def test_disorder_does_not_depend_on_the_block_length(spark, data_root):
@@ -28,3 +29,17 @@ def test_a_group_over_many_ranges_is_numbered_without_gaps(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_same_rows(number_within(rows, ["g"], order), numbered)
+
+
+def test_delay_is_the_same_whether_files_come_at_once_or_one_by_one(spark, data_root, tmp_folder):
+    requests = requests_of(spark, f"{data_root}/sf0.001").cache()
+    files = sorted(r.file_name for r in requests.select("file_name").distinct().collect())
+    cuts = [files[0], files[3], files[len(files) // 2], files[-1]]
+    step, whole = LagSummaries(spark, tmp_folder + "/step"), LagSummaries(spark, tmp_folder + "/whole")
+    assert step.delays(LOSS_PERMILLE).count() == 0
+    for cut in cuts:
+        step.add(requests.where(requests.file_name <= cut))
+    whole.add(requests)
+    found = sorted(step.delays(LOSS_PERMILLE).collect())
+    assert found == sorted(whole.delays(LOSS_PERMILLE).collect()) and len(found) == 4
+    assert step.summaries().agg({"lines": "sum"}).first()[0] == requests.count()

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.timecols import is_instant
 
 # Fan-out (windows per event) from which the pane plan is used by default.
-PANE_FANOUT_THRESHOLD = 24
+PANE_FANOUT_THRESHOLD = 12
 
 
 def shuffle_partitions(df: DataFrame) -> int:

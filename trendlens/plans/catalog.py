@@ -57,7 +57,7 @@ JOBS = {
     "late_row_audit": timeliness.late_row_audit,
     "late_rows_by_delay": timeliness.late_rows_by_delay,
     "event_time_disorder": timeliness.event_time_disorder,
-    "stream_late_events": timeliness.late_view_drops,
+    "delay_for_loss": timeliness.delay_for_loss,
     # rank movement
     "item_rank_changes": movement.item_rank_changes,
     "top_n_entrants": movement.top_n_entrants,
