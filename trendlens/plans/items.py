@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.predicates import is_page_view
 from trendlens.functions.timecols import format_instant, is_instant
+from trendlens.operators.pruning import prunes, top_n_windows
 from trendlens.operators.ranking import number_all_within, top_n_by_count
 from trendlens.operators.reports import item_reports, write_reports
 from trendlens.operators.windows import ITEM_HOUR, SlidingWindow, sliding_counts
@@ -43,6 +44,8 @@ def hot_items_of(
     behavior: DataFrame, n: int = TOP_ITEMS, window: SlidingWindow = ITEM_HOUR
 ) -> DataFrame:
     """(window_end, item_id, cnt, row_num): the top ``n`` items of every window."""
+    if window.aligned and prunes(behavior):
+        return top_n_windows(item_views(behavior), "item_id", "ts_s", window, n)
     ranked = top_n_by_count(item_window_counts_of(behavior, window), ["window_end"], "item_id", n)
     return ranked.select("window_end", "item_id", "cnt", "row_num")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.predicates import is_page_request, is_static_asset
+from trendlens.operators.pruning import prunes, top_n_windows
 from trendlens.operators.ranking import top_n_by_count
 from trendlens.operators.reports import page_reports, write_reports
 from trendlens.operators.windows import PAGE_TEN_MINUTES, SlidingWindow, sliding_counts
@@ -69,6 +70,8 @@ def page_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_pages_of(requests: DataFrame, n: int = TOP_PAGES) -> DataFrame:
     """Top ``n`` GET non-asset URLs per window, ties by URL."""
+    if prunes(requests):
+        return top_n_windows(with_seconds(page_requests_of(requests)), "url", "ts_s", PAGE_TEN_MINUTES, n)
     counts = key_window_counts(page_requests_of(requests), "url")
     return top_n_by_count(counts, ["window_end"], "url", n).select(
         "window_end", "url", "cnt", "row_num"
