@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.predicates import is_behavior, is_page_request
+from trendlens.functions.text import field_at, strip_trailing_cr
 from trendlens.functions.timecols import epoch_day, hour_start, is_instant
 from trendlens.operators.ranking import top_n, top_n_by_count
 from trendlens.operators.windows import (
@@ -24,6 +25,7 @@ from trendlens.operators.windows import (
 )
 from trendlens.plans.items import hot_items_of, item_views, item_window_counts_of
 from trendlens.plans.pages import requests_of, with_seconds
+from trendlens.sources.access_feed import parse_access_lines
 from trendlens.sources.tables import read_table, stored
 
 # The four shopping behaviors, matched exactly.
@@ -214,3 +216,44 @@ def behavior_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_items_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hot items after removing re-delivered events."""
     return hot_items_of(dedup_events(_behavior(spark, base_dir)))
+
+
+def page_errors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour and URL: responses, client errors, server errors and bytes sent.
+
+    Log lines may go on after the URL with protocol, status and size.  Lines
+    without a three-digit status are no responses; a size that isn't a number
+    counts as 0.
+    """
+    parsed = parse_access_lines(read_table(spark, base_dir, "access_log")).where("reason is null")
+    fields = F.split(strip_trailing_cr(F.col("line")), " ", -1)
+    status, size = field_at(fields, 8), field_at(fields, 9)
+    responses = parsed.where(status.rlike(r"^[0-9]{3}\z")).select(
+        hour_start(F.floor(F.col("ts_ms") / 1000)).alias("hour_start"), "url", status.cast("int").alias("status"),
+        F.when(size.rlike(r"^[0-9]{1,15}\z"), size.cast("long")).otherwise(0).alias("size"),
+    )
+    return responses.groupBy("hour_start", "url").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(F.when(F.col("status").between(400, 499), 1)).alias("client_errors"),
+        F.count(F.when(F.col("status").between(500, 599), 1)).alias("server_errors"),
+        F.sum("size").alias("bytes"),
+    )
+
+
+def hot_list_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views and buys per UTC day and the rank that the item had in the hot-items list shown at the time.
+
+    The list shown is that of the last full window, so a view never counts
+    towards the list it is measured against.  Rank 0 stands for items that
+    weren't in it.  Events are first counted per item and list.
+    """
+    behavior = _behavior(spark, base_dir)
+    known = behavior.where(F.col("behavior").isin("pv", "buy") & F.col("item_id").isNotNull() & is_instant(F.col("ts_s")))
+    counts = known.groupBy(ITEM_HOUR.pane(F.col("ts_s")).alias("pane"), "item_id").agg(
+        F.count(F.when(F.col("behavior") == "pv", 1)).alias("views"), F.count(F.when(F.col("behavior") == "buy", 1)).alias("buys")
+    )
+    shown = hot_items_of(behavior).select(ITEM_HOUR.pane(F.unix_seconds("window_end")).alias("pane"), "item_id", "row_num")
+    day = epoch_day(F.col("pane") * ITEM_HOUR.slide_s)
+    return counts.join(shown, ["pane", "item_id"], "left").groupBy(
+        day.alias("day"), F.coalesce("row_num", F.lit(0)).alias("row_num")
+    ).agg(F.sum("views").alias("views"), F.sum("buys").alias("buys"))

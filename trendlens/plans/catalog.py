@@ -47,6 +47,8 @@ JOBS = {
     "hot_pages_by_visitors": analytics.hot_pages_by_visitors,
     "page_visitors_hourly": analytics.page_visitors_hourly,
     "item_behavior_funnel": analytics.item_behavior_funnel,
+    "page_errors_hourly": analytics.page_errors_hourly,
+    "hot_list_conversion": analytics.hot_list_conversion,
     "behavior_dedup": analytics.behavior_dedup,
     "hot_items_deduplicated": analytics.hot_items_deduplicated,
     # sessions and recommendations
