@@ -65,3 +65,17 @@ def test_whole_run_encodes_what_the_stages_keep(spark, corpus_folder):
     toxic = {1000 + n for n in range(0, 600, 3)}
     assert not toxic & {r.doc_id for r in rows}
     assert max(Counter(r.doc_id for r in rows if r.doc_id not in (None, 7)).values()) <= 2
+
+
+def test_stages_leave_other_columns_alone(spark):
+    passage = " ".join(f"w{i}" for i in range(80))
+    docs = documents(spark, [(1, passage), (2, passage + " end"), (3, None), (4, "short")], ("a",)).withColumnsRenamed(
+        {"block": "n_words", "size": "n_removed", "id": "mix_copies", "score": "copies", "shard": "doc"}
+    )
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    mixed = corpus_pipeline.mix_sources(spark, cut, "")
+    for found in (cut, mixed):
+        assert found.columns == docs.columns
+        others = [x for x in docs.columns if x not in ("doc_id", "text", "source", "lang")]
+        assert {tuple(r) for r in found.select(*others).collect()} == {("x",) * len(others)}
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: passage, 2: "end", 3: None, 4: "short"}

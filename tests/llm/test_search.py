@@ -37,3 +37,11 @@ def test_pruning_loses_nothing():
         best = [x for x in np.lexsort((ids, -scores)) if x != number][:20]
         assert row[query == number].tolist() == best
         assert score[query == number].tolist() == scores[best].tolist()
+
+
+def test_a_repeated_query_row_is_asked_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.25, 1.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0])]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0, 4).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [
+        (1, 3, 64 * 128), (2, 3, 64 * 128), (3, 1, 64 * 32), (4, 2, 64 * 16)
+    ]

@@ -119,15 +119,15 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows are matched by id, source and size, so rows equal in all three are
     taken equally often.
     """
-    taken = mixed(docs, id_col, text_col, source_col, **settings).select(
-        F.col(id_col).alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), "copies"
-    )
-    taken = taken.groupBy("mix_id", "mix_source", "mix_size").agg(F.max("copies").alias("mix_copies"))
-    kept = taken.where("mix_copies > 0")
+    taken = mixed(docs, id_col, text_col, source_col, **settings).groupBy(id_col, "source", "size").agg(
+        F.max("copies").alias("copies")
+    ).where("copies > 0").select(F.col(id_col).alias("mix_id"), "source", "size", "copies")
+    # The struct keeps the documents' columns apart from these.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
     same = (
-        docs[id_col].eqNullSafe(kept["mix_id"])
-        & docs[source_col].eqNullSafe(kept["mix_source"])
-        & (word_count(docs[text_col]) == kept["mix_size"])
+        F.col(f"doc.{id_col}").eqNullSafe(F.col("mix_id"))
+        & F.col(f"doc.{source_col}").eqNullSafe(F.col("source"))
+        & (word_count(F.col(f"doc.{text_col}")) == F.col("size"))
     )
-    repeated = docs.join(kept, same).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-    return repeated.select(*[docs[x] for x in docs.columns])
+    repeated = rows.join(taken, same).select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("doc.*")

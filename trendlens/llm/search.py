@@ -67,8 +67,11 @@ def best_of_shard(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
             others = terms[cut:]
             score = scores[query, row] + np.einsum("ij,ij->i", queries[:, others][query], part[:, others][row])
         else:
-            if len(ids) > k + 1:
-                kth = np.partition(scores, len(ids) - k - 1, axis=1)[:, len(ids) - k - 1]
+            if len(ids) > k:
+                # A query's own rows, however many, must not take a place among the k best.
+                lowest = -np.inf if scores.dtype.kind == "f" else np.iinfo(scores.dtype).min
+                others_only = np.where(query_ids[:, None] == ids, lowest, scores)
+                kth = np.partition(others_only, len(ids) - k, axis=1)[:, len(ids) - k]
                 query, row = np.nonzero(scores >= np.maximum(kth, floor)[:, None])
             else:
                 query, row = np.nonzero(np.ones_like(scores, dtype=bool))
@@ -103,10 +106,12 @@ def top_k(
     or non-finite components take no part, nor do rows without an id.  A
     shorter vector counts as filled up with zeros.  If there are fewer than
     ``k`` candidates, all are returned.  Rows with a query's id are never its
-    candidates.  Other columns are dropped, so their names don't matter.
+    candidates, and if they differ, the query is the one with the smallest
+    components.  Other columns are dropped, so their names don't matter.
     """
     rows = settled(quantised(vectors, id_col, vector_col, scale))
-    queries = rows.where(is_query)
+    # A query that stands in several rows is asked once.
+    queries = rows.where(is_query).groupBy("id").agg(F.min("terms").alias("terms"))
     total, width, asked = rows.agg(F.count("*"), F.max(F.size("terms")), F.count(F.when(is_query, 1))).first()
     groups, shards = (asked or 0) // QUERIES + 1, (total or 0) // SHARD + 1
     width = width or 0
