@@ -28,25 +28,40 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Null texts and texts without words are one group.  Of equal rows one stays.
+    """
     return simhash.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; a text may become empty, no document is dropped."""
-    cut = passages.without_repeated_passages(docs).withColumn("text", F.col("kept_text"))
+    """Cut passages that an earlier document has; a text may become empty, no document is dropped.
+
+    A null text stays null.  Rows with equal ids don't cut each other's text.
+    """
+    others = [x for x in docs.columns if x not in ("doc_id", "text")]
+    cut = passages.without_repeated_passages(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others")))
+    cut = cut.select("doc_id", F.col("kept_text").alias("text"), *[F.col(f"others.`{x}`") for x in others])
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target sizes."""
+    """Repeat or leave out documents so that the sources reach their target sizes.
+
+    Texts without words have size 0 and a missing source is a source of its
+    own.  Equal rows are taken equally often.
+    """
     return mixing.mixed_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every text, with the document's id and source."""
+    """Token ids of every text, with the document's id and source.
+
+    A null or empty text has no tokens.  Repeated rows give repeated results.
+    """
     return tokens.encoded(docs, rank_file()).select("doc_id", "source", "n_tokens", "token_ids")
 
 
