@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from trendlens.plans import analytics, ingest, items, learning, movement, pages, sketches, tables, timeliness, visits
+from trendlens.plans import (
+    analytics, campaigns, ingest, items, learning, movement, pages, recommendations, sketches, tables, timeliness, visits,
+)
 
 JOBS = {
     # ingest and audits
@@ -55,6 +57,9 @@ JOBS = {
     "hot_items_sessionized": visits.hot_items_sessionized,
     "page_entries_exits": visits.page_entries_exits,
     "bought_after_viewing": visits.bought_after_viewing,
+    "campaign_checkouts": campaigns.campaign_checkouts,
+    "item_coview_components": recommendations.item_coview_components,
+    "shopper_recommendations": recommendations.shopper_recommendations,
     # lateness
     "late_row_audit": timeliness.late_row_audit,
     "late_rows_by_delay": timeliness.late_rows_by_delay,
