@@ -31,7 +31,8 @@ def test_pruning_loses_nothing():
     numbers = np.random.default_rng(2)
     rows = np.floor(numbers.normal(size=(9000, 32)) * np.geomspace(64, 1, 32))
     ids = np.arange(9000)
-    query, row, score = best_of_shard(rows[:40], ids[:40], rows, ids, 20)
+    query, row, score, read = best_of_shard(rows[:40], ids[:40], rows, ids, 20)
+    assert read < 0.5 * 40 * rows.size
     for number in range(40):
         scores = rows @ rows[number]
         best = [x for x in np.lexsort((ids, -scores)) if x != number][:20]
@@ -39,6 +40,22 @@ def test_pruning_loses_nothing():
         assert score[query == number].tolist() == scores[best].tolist()
 
 
+def test_short_lists_and_scores_below_zero():
+    """Few terms a row, rows without any, and queries that only few or no rows fit."""
+    numbers = np.random.default_rng(3)
+    rows = np.where(numbers.random((5000, 40)) < 0.05, numbers.integers(-9, 60, (5000, 40)), 0).astype(float)
+    queries = np.concatenate([rows[:30], -rows[:30], np.zeros((1, 40)), np.full((1, 40), -1.0)])
+    ids, own = np.arange(5000), np.arange(len(queries)) + 10_000
+    for count in (15, 5000):
+        query, row, score, read = best_of_shard(queries, own, rows[:count], ids[:count], 20)
+        for number in range(len(queries)):
+            scores = rows[:count] @ queries[number]
+            best = np.lexsort((ids[:count], -scores))[:20]
+            assert row[query == number].tolist() == best.tolist()
+            assert score[query == number].tolist() == scores[best].tolist()
+    assert read < 0.1 * len(queries) * rows.size
+
+
 def test_a_repeated_query_row_is_asked_once(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.25, 1.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0])]
     found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0, 4).collect()

@@ -1,11 +1,11 @@
 """Exact top-k search by inner product, with MaxScore pruning.
 
-Vector components are the terms of a query.  For a shard of candidates each
-term has an upper bound of what it can add to a query's score.  Terms whose
-bounds together cannot lift a score to the query's k-th best so far are not
-essential: the essential terms are scored first, and the others are looked up
-only for candidates that can still compete.  The shards' best candidates are
-merged at the end.
+Vector components are the terms of a query.  A shard of candidates keeps a
+posting list for each term, and an upper bound of what the term can add to a
+query's score.  Terms whose bounds together cannot lift a score to the query's
+k-th best so far are not essential to it: the lists of the essential terms are
+traversed, and the other terms are looked up only for candidates that can
+still compete.  The shards' best candidates are merged at the end.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from trendlens.llm.staging import settled
 
 QUERIES = 1024  # queries scored together
 SHARD = 16_384  # candidates that one task scores for them
-STEP = 2_048  # candidates scored between two updates of the k-th best
+FIRST = 1_024  # candidates scored before the k-th best is first updated; each later step takes as many as all before it
 
 RESULT = "query_id long, vec_id long, score long"
 
@@ -43,49 +43,80 @@ def _matrix(table: pa.Table, width: int) -> np.ndarray:
     return out
 
 
+class Postings:
+    """Some rows by term: for each term the rows that have it (are not zero there) and their values."""
+
+    def __init__(self, rows: np.ndarray):
+        self.values = np.ascontiguousarray(rows.T)
+        self.held: list[slice | np.ndarray] = []
+        for term, column in enumerate(self.values):
+            held = np.flatnonzero(column)
+            # A list that most rows are in is kept as a whole column, where zeros add nothing.
+            self.held.append(slice(None) if 2 * len(held) > len(rows) else held)
+        self.lists = [column[held] for column, held in zip(self.values, self.held)]
+        self.low, self.high = self.values.min(axis=1, initial=0), self.values.max(axis=1, initial=0)
+
+    def at_least(self, query: np.ndarray, bar: float) -> tuple[np.ndarray, np.ndarray, int]:
+        """Rows whose score reaches ``bar``, their scores, and how many values were read to find them.
+
+        ``bounds`` is the most that each term can add.  The terms with the
+        smallest bounds are not essential as long as all of them together stay
+        below the bar: a row that has no other term can't reach it.
+        """
+        bounds = np.maximum(query * self.low, query * self.high)
+        order = np.argsort(bounds, kind="stable")
+        sums = np.cumsum(bounds[order])
+        others = int(np.searchsorted(sums, bar))
+        # Where the bar is 0 or less, all terms are essential and a row without any still counts.
+        scores, met = np.zeros(self.values.shape[1], self.values.dtype), np.full(self.values.shape[1], bar <= 0)
+        read = 0
+        for term in order[others:]:
+            scores[self.held[term]] += query[term] * self.lists[term]
+            met[self.held[term]] = True
+            read += len(self.lists[term])
+        rest = sums[others - 1] if others else 0
+        found = np.flatnonzero(met & (scores + rest >= bar))
+        scores = scores[found]
+        # Look up the other terms, greatest bound first, for rows that can still compete.
+        for place in range(others - 1, -1, -1):
+            if not len(found):
+                break
+            term = order[place]
+            scores = scores + query[term] * self.values[term][found]
+            read += len(found)
+            competing = scores + (sums[place - 1] if place else 0) >= bar
+            found, scores = found[competing], scores[competing]
+        return found, scores, read
+
+
 def best_of_shard(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int):
-    """For each query the ``k`` best rows other than itself: query index, row id and score."""
+    """For each query the ``k`` best rows other than itself: query index, row id and score.
+
+    The fourth value is the number of vector components read, at most queries
+    times rows times terms.
+    """
     largest = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * max(1, queries.shape[1])
     if largest < 1 << 24:  # sums are exact in single precision
         queries, rows = queries.astype(np.float32), rows.astype(np.float32)
     elif largest >= 1 << 53:
         queries, rows = queries.astype(np.int64), rows.astype(np.int64)
-    floor = np.full(len(queries), -np.inf)  # the k-th best score so far
-    best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, rows.dtype))
-    for at in range(0, len(rows), STEP):
-        part, ids = rows[at : at + STEP], row_ids[at : at + STEP]
-        low, high = part.min(axis=0), part.max(axis=0)
-        bounds = np.maximum(queries * low, queries * high)
-        terms = np.argsort(-bounds.sum(axis=0), kind="stable")
-        rest = np.cumsum(bounds[:, terms[::-1]], axis=1)[:, ::-1]
-        # Leave out the longest tail of terms that adds less than a third of the k-th best.
-        useful = np.median(rest - floor[:, None] / 3, axis=0) > 0 if np.isfinite(floor).all() else np.ones(len(terms), bool)
-        cut = int(useful.sum())
-        scores = queries[:, terms[:cut]] @ part[:, terms[:cut]].T
-        if cut < len(terms):
-            query, row = np.nonzero(scores + rest[:, cut][:, None] >= floor[:, None])
-            others = terms[cut:]
-            score = scores[query, row] + np.einsum("ij,ij->i", queries[:, others][query], part[:, others][row])
-        else:
-            if len(ids) > k:
-                # A query's own rows, however many, must not take a place among the k best.
-                lowest = -np.inf if scores.dtype.kind == "f" else np.iinfo(scores.dtype).min
-                others_only = np.where(query_ids[:, None] == ids, lowest, scores)
-                kth = np.partition(others_only, len(ids) - k, axis=1)[:, len(ids) - k]
-                query, row = np.nonzero(scores >= np.maximum(kth, floor)[:, None])
-            else:
-                query, row = np.nonzero(np.ones_like(scores, dtype=bool))
-            score = scores[query, row]
-        other = (query_ids[query] != ids[row]) & (score >= floor[query])
-        query = np.concatenate([best[0], query[other]])
-        row_id = np.concatenate([best[1], ids[row][other]])
-        score = np.concatenate([best[2], score[other]])
-        order = np.lexsort((row_id, -score, query))
-        query, row_id, score = query[order], row_id[order], score[order]
-        nth = np.arange(len(query)) - np.searchsorted(query, query)
-        floor[query[nth == k - 1]] = score[nth == k - 1]
-        best = (query[nth < k], row_id[nth < k], score[nth < k])
-    return best
+    best = [(np.empty(0, np.int64), np.empty(0, rows.dtype))] * len(queries)
+    read, start, end = 0, 0, FIRST
+    while start < len(rows):
+        part, ids = Postings(rows[start:end]), row_ids[start:end]
+        start, end = end, 2 * end
+        for number, query in enumerate(queries):
+            known, score = best[number]
+            bar = score[-1] if len(score) == k else -np.inf  # the k-th best so far
+            found, found_scores, looked = part.at_least(query, bar)
+            read += looked
+            other = ids[found] != query_ids[number]
+            known, score = np.concatenate([known, ids[found][other]]), np.concatenate([score, found_scores[other]])
+            order = np.lexsort((known, -score))[:k]
+            best[number] = (known[order], score[order])
+    query = np.repeat(np.arange(len(queries)), [len(known) for known, _ in best])
+    none = [(np.empty(0, np.int64), np.empty(0, rows.dtype))]
+    return query, np.concatenate([x for x, _ in best + none]), np.concatenate([x for _, x in best + none]), read
 
 
 def top_k(
@@ -126,7 +157,7 @@ def top_k(
 
     def search(wanted: pa.Table, shard: pa.Table) -> pa.Table:
         query_ids = wanted.column("id").to_numpy()
-        query, row, score = best_of_shard(
+        query, row, score, _ = best_of_shard(
             _matrix(wanted, width), query_ids, _matrix(shard, width), shard.column("id").to_numpy(), k
         )
         return pa.table({"query_id": query_ids[query], "vec_id": row, "score": score.astype(np.int64)})
