@@ -33,6 +33,23 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in languages(documents(spark, texts), learned.limit(0)).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    """70 made-up languages; one has a single labelled text, which quotes another one."""
+    pick = random.Random(5)
+    syllables = [["".join(pick.choices("abcdefghijklmnoprstuvz", k=3)) for _ in range(12)] for _ in range(70)]
+
+    def text(language: int) -> str:
+        return " ".join("".join(pick.choices(syllables[language], k=2)) for _ in range(30))
+
+    texts = [(number, text(number % 70)) for number in range(840)]
+    texts[69] = (69, text(69) + " " + text(3))
+    learned = labels(spark, [(x, f"l{x % 70:02}") for x in range(560) if x % 70 != 69 or x == 69])
+    found = {r.doc_id: r.lang_pred for r in languages(documents(spark, texts), learned).collect()}
+    right = sum(found[x] == f"l{x % 70:02}" for x in range(560, 840))
+    assert right >= 276
+    assert all(found[x] == "l03" for x in range(560, 840) if x % 70 == 3)
+
+
 def test_toxicity_of_held_out_texts(spark):
     pick = random.Random(4)
     truth, texts = {}, []

@@ -1,8 +1,9 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
-All languages share one filter.  Each of its slots is a mask with one bit per
-language, so a lookup that combines an n-gram's slots returns every language
-that has the n-gram.  A text's lookups are counted per language, corrected for
+All languages share one filter, sized for all n-grams seen in learning.  Each of
+its slots is a mask with one bit per language, in as many words as needed, so a
+lookup that combines an n-gram's slots returns every language that has the
+n-gram.  A text's lookups are counted per language, corrected for
 the false positives that a filter so full gives, and the highest count wins.
 """
 
@@ -13,17 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.repeats import plain_array, text_buffer
 from trendlens.llm.sampling import labelled_sample
+from trendlens.llm.staging import settled
 from trendlens.llm.wordhash import eight_bytes
 
 SIZES = (3, 5)  # bytes in an n-gram
-SLOT_BITS = 18
+ROOM = 8  # slots for each n-gram in the filter
 SAMPLE_ROWS = 8_000  # labelled texts to learn from, at most
-KEPT = 6_000  # n-grams of each size that a language's filter holds: those in most texts
+SHARE = 0.25  # a language has an n-gram if it is this common there, compared with where it is most common
+DOUBT = 20  # texts without the n-gram that are added to each language, so that a few texts prove little
 
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -44,44 +48,47 @@ def grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return found, inside[: len(found)], offsets
 
 
-def _slots(found: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    shift = np.uint64(64 - SLOT_BITS)
+def _slots(found: np.ndarray, size: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two slots of each n-gram in a filter of ``slots`` slots, a power of two."""
+    shift = np.uint64(65 - int(slots).bit_length())
     found = found + np.uint64(size << 56)
     return (found * _FIRST) >> shift, (found * _SECOND) >> shift
 
 
 @dataclass
 class LanguageFilter:
-    """``masks`` has a bit per language in each slot; ``chance`` is each language's false-positive rate."""
+    """``masks`` has a bit per language in each slot, 64 languages a row; ``chance`` is each one's false-positive rate."""
 
     languages: list[str]
     masks: np.ndarray
     chance: np.ndarray
 
     @classmethod
-    def build(cls, languages: list[str], rows: list[tuple[int, int, int]]) -> LanguageFilter:
-        """``rows`` has the language's number, the size and the integer of each n-gram."""
-        masks = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
-        for number in range(len(languages)):
-            for size in SIZES:
-                own = np.array([x[2] for x in rows if x[0] == number and x[1] == size], dtype=np.uint64)
-                for slots in _slots(own, size):
-                    masks[slots] |= np.uint64(1 << number)
-        full = [float(((masks >> np.uint64(x)) & np.uint64(1)).mean()) for x in range(len(languages))]
-        return cls(languages, masks, np.array(full) ** 2)
+    def build(cls, languages: list[str], number: np.ndarray, size: np.ndarray, gram: np.ndarray) -> LanguageFilter:
+        """The arrays have the language's number, the size and the integer of each n-gram."""
+        slots = 1 << max(16, int(ROOM * len(gram)).bit_length())
+        masks = np.zeros((len(languages) // 64 + 1, slots), dtype=np.uint64)
+        chance = np.zeros(len(languages))
+        for own in range(len(languages)):
+            row, bit = masks[own // 64], np.uint64(own % 64)
+            for length in SIZES:
+                for places in _slots(gram[(number == own) & (size == length)], length, slots):
+                    row[places] |= np.uint64(1) << bit
+            chance[own] = ((row >> bit) & np.uint64(1)).mean() ** 2
+        return cls(languages, masks, chance)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the share of the text's n-grams that the language has."""
         total, hits = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
         for size in SIZES:
             found, inside, offsets = grams(texts, size)
-            first, second = _slots(found, size)
-            having = self.masks[first] & self.masks[second]
-            having[~inside] = 0
+            first, second = _slots(found, size, self.masks.shape[1])
+            having = self.masks[:, first] & self.masks[:, second]
+            having[:, ~inside] = 0
             sums = np.concatenate([[0], np.cumsum(inside)])
             total += np.diff(sums[offsets])
             for number in range(len(self.languages)):
-                sums = np.concatenate([[0], np.cumsum((having >> np.uint64(number)) & np.uint64(1), dtype=np.int64)])
+                sums = np.concatenate([[0], np.cumsum((having[number // 64] >> np.uint64(number % 64)) & np.uint64(1), dtype=np.int64)])
                 hits[:, number] += np.diff(sums[offsets])
         share = hits / np.maximum(total, 1)[:, None]
         return np.clip((share - self.chance) / (1 - self.chance), 0, 1)
@@ -110,17 +117,20 @@ def language_filter(sample: DataFrame) -> LanguageFilter:
                         names=["label", "size", "gram", "texts"],
                     )
 
-    counted = sample.select("text", F.col("label").cast("string")).mapInArrow(
-        collect, "label string, size int, gram long, texts long"
+    sample = settled(sample.select("text", F.col("label").cast("string")))
+    totals = sample.groupBy("label").agg(F.count(F.lit(1)).alias("total"))  # a row per language of the sample
+    counted = sample.mapInArrow(collect, "label string, size int, gram long, texts long")
+    counted = counted.groupBy("label", "size", "gram").agg(F.sum("texts").alias("texts")).join(F.broadcast(totals), "label")
+    common = F.col("texts") / (F.col("total") + DOUBT)
+    most = F.max(common).over(Window.partitionBy("size", "gram"))
+    # Texts that quote another language would otherwise give theirs all of its n-grams.
+    kept = counted.withColumn("most", most).where(common >= SHARE * F.col("most")).select("label", "size", "gram")
+    rows = kept.toArrow()  # the n-grams of a bounded sample
+    languages = sorted(set(rows.column("label").unique().to_pylist()))
+    number = pc.index_in(rows.column("label"), pa.array(languages, pa.string()))
+    return LanguageFilter.build(
+        languages, number.to_numpy(), rows.column("size").to_numpy(), rows.column("gram").to_numpy().astype(np.uint64)
     )
-    counted = counted.groupBy("label", "size", "gram").agg(F.sum("texts").alias("texts"))
-    ranked = Window.partitionBy("label", "size").orderBy(F.desc("texts"), "gram")
-    kept = counted.withColumn("nth", F.row_number().over(ranked)).where(F.col("nth") <= KEPT)
-    rows = kept.select("label", "size", "gram").collect()  # at most KEPT rows per language and size
-    languages = sorted({x[0] for x in rows})
-    if len(languages) > 64:
-        raise ValueError("a slot has room for 64 languages")
-    return LanguageFilter.build(languages, [(languages.index(x[0]), x[1], x[2]) for x in rows])
 
 
 def languages(
