@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from tests.helpers import behavior_rows
 from trendlens.operators.clusters import connected, linked_items
 from trendlens.plans.campaigns import campaign_checkouts_of
-from trendlens.plans.recommendations import recommendations_of
+from trendlens.plans.recommendations import TASTES, recommendations_of, unseen_candidates
 
 DAY = 1_772_841_600  # 2026-03-07 00:00 UTC
 
@@ -81,6 +81,27 @@ def test_lists_follow_views_and_the_learned_taste(spark):
     assert own > 550
 
 
+def test_candidates_hold_every_possible_list_and_little_else(spark):
+    # Every shopper looks into many categories, whose items are mostly too rare for any list.
+    pick = random.Random(5)
+    rows = [(user, min(int(pick.paretovariate(0.6)), 400), DAY + n) for user in range(40) for n in range(30)]
+    rows = [(user, item, item % 25, ts) for user, item, ts in rows]
+    views, category = Counter(item for _, item, *_ in rows), {item: c for _, item, c, _ in rows}
+    seen = defaultdict(set)
+    for user, item, *_ in rows:
+        seen[user].add(item)
+    frame = spark.createDataFrame(rows, "user_id long, item_id long, category_id int, ts_s long")
+    candidates = unseen_candidates(frame, 3)
+    found = {(r.user_id, r.item_id): (r["views"], r.share) for r in candidates.collect()}
+    for user, items in seen.items():
+        share = {c: k / len(items) for c, k in Counter(category[x] for x in items).items()}
+        for taste in TASTES:
+            liking = {x: views[x] * (1 + taste * share.get(category[x], 0.0)) for x in views if x not in items}
+            best = sorted(liking, key=lambda x: (-liking[x], x))[:3]
+            assert all(found.get((user, x)) == (views[x], share.get(category[x], 0.0)) for x in best)
+    assert len(found) < 10 * len(seen)
+
+
 def test_lists_hit_as_often_as_the_most_viewed_items(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.01/user_behavior.parquet")
     views = rows.where("behavior = 'pv' AND item_id IS NOT NULL AND ts_s IS NOT NULL").toPandas()
