@@ -92,7 +92,7 @@ def test_a_filtered_row_still_advances_time(spark, tmp_folder):
     assert run(spark, tmp_folder, batches) == expected
 
 
-def run_panes(spark, tmp, batches, stop_after=None):
+def run_panes(spark, tmp, batches, stop_after=None, wait=False):
     """Counts of closed windows from pane counts; the stream may be stopped and started again."""
     window, got = SlidingWindow(10, 5), []
     folder = tmp + "/landing"
@@ -103,7 +103,7 @@ def run_panes(spark, tmp, batches, stop_after=None):
             .withColumn("t", F.timestamp_seconds("ts_s"))
         )
         panes = pane_counts(events, "key", F.col("behavior") == "pv", "t", window, 0)
-        closed = ClosedWindows(spark, tmp + "/checkpoint/windows", "key", "string", window, 0)
+        closed = ClosedWindows(spark, tmp + "/checkpoint/windows", "key", "string", window, 0, wait)
         sink = for_closed_windows(closed, lambda counts, batch_id: got.append(counts.collect()))
         return panes.writeStream.outputMode("update").option("checkpointLocation", tmp + "/checkpoint").foreachBatch(sink).start()
 
@@ -137,6 +137,34 @@ def test_late_rows_count_in_the_windows_that_are_open(spark, tmp_folder, stop_af
     assert run_panes(spark, tmp_folder, batches, stop_after) == expected
 
 
+@pytest.mark.parametrize("stop_after", [None, 2])
+def test_panes_that_wait_count_late_rows_as_masked_counts_do(spark, tmp_folder, stop_after):
+    batches = [[ev("a@101"), ev("a@106")], [ev("M@104"), ev("a@107")], [ev("L@103"), ev("X@90")], [ev("z@999")]]
+    expected = run(spark, tmp_folder + "/masked", batches)
+    assert expected == {105: {"a": 1, "M": 1}, 110: {"L": 1, "M": 1, "a": 3}, 115: {"a": 2}}
+    assert run_panes(spark, tmp_folder + "/panes", batches, stop_after, wait=True) == expected
+
+
+def test_a_view_has_one_counter_in_the_item_jobs(spark, tmp_folder):
+    land(tmp_folder + "/landing", [[(1, 100 + i, 1, "pv", 1_511_650_000, 0) for i in range(50)]], BEHAVIOR_ARROW)
+    for start in (jobs.start_hot_items, jobs.start_item_counts, jobs.start_hot_items_report):
+        queries = start(spark, tmp_folder + "/landing", f"{tmp_folder}/{start.__name__}", poll="0 seconds")
+        jobs.run_available(queries)
+        states = queries[0].lastProgress["stateOperators"][0]["numRowsTotal"]
+        jobs.stop(queries)
+        assert states == 50
+
+
+def test_panes_of_closed_windows_are_dealt_to_all_tasks(spark, tmp_folder):
+    closed = ClosedWindows(spark, tmp_folder, "key", "string", SlidingWindow(600, 5), 60)
+    # 400 panes: few enough for a single task, which would then make 48,000 rows of them.
+    panes = spark.range(400).selectExpr("concat('k', id) as key", "id as pane", "1L as c", "timestamp_seconds(id * 5) as latest")
+    until = closed.store(panes, 0)
+    counts = closed.counts(0, None, until)
+    assert counts.agg(F.sum("cnt")).first()[0] == sum(max(0, min(120, until - x)) for x in range(400))
+    assert counts.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_request_is_counted_in_one_pane(spark, tmp_folder):
     land(tmp_folder + "/landing", [[ev(f"k{i}@{1000 + i}") for i in range(50)]])
     events = spark.readStream.schema(SCHEMA).parquet(tmp_folder + "/landing").withColumn("t", F.timestamp_seconds("ts_s"))

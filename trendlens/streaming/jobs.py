@@ -40,7 +40,7 @@ from trendlens.streaming.sources import (
 from trendlens.streaming.visits import OpenVisits, for_finished_visits
 from trendlens.streaming.window_table import read_windows, replace_windows
 
-ITEM_DELAY = "0 seconds"  # items: event time is trusted as it arrives
+ITEM_DELAY_S = 0  # items: event time is trusted as it arrives
 PAGE_DELAY_S = 60  # pages: one minute of allowed disorder
 # How often a running job looks for new files.
 POLL = "1 second"
@@ -209,6 +209,22 @@ def _start_paned(panes: DataFrame, layout: Layout, key: str, name: str, sink: Si
     return _writer(panes, layout, name).outputMode("update").foreachBatch(for_closed_windows(windows, sink)).start()
 
 
+def _start_item_paned(panes: DataFrame, layout: Layout, name: str, sink: Sink) -> StreamingQuery:
+    """The same for a stream of item panes."""
+    folder = layout.path(f"checkpoint_{name}/windows")
+    windows = ClosedWindows(panes.sparkSession, folder, "item_id", "long", ITEM_HOUR, ITEM_DELAY_S, wait=True)
+    return _writer(panes, layout, name).outputMode("update").foreachBatch(for_closed_windows(windows, sink)).start()
+
+
+def _counts_sink(layout: Layout, name: str) -> Sink:
+    """Write the counts of closed windows idempotently."""
+
+    def write(counts: DataFrame, batch_id: int) -> None:
+        write_batch(counts, layout.path(name), batch_id)
+
+    return write
+
+
 def _ranked_sink(layout: Layout, key: str, n: int, name: str) -> Sink:
     """Rank closed windows and write them idempotently."""
     out = layout.path(name)
@@ -280,24 +296,26 @@ def _report_sink(layout: Layout, key: str, n: int, render, name: str, echo: bool
 # --- behavior jobs ----------------------------------------------------------------
 
 
-def item_counts_stream(
+def item_panes(
     spark: SparkSession, landing: str, layout: Layout, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming views per item and sliding hour, zero allowed disorder."""
+    """Streaming views per item and 5-minute pane, zero allowed disorder."""
     events = behavior_stream(spark, landing, layout, files_per_trigger)
-    return masked_window_counts(events, "item_id", _view_key(), "event_time", ITEM_HOUR, ITEM_DELAY)
+    return pane_counts(events, "item_id", _view_key(), "event_time", ITEM_HOUR, ITEM_DELAY_S)
 
 
 def start_item_counts(spark, landing, work_dir, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
+    """Views per item and sliding hour, once the window has closed."""
     layout = Layout(work_dir, poll)
-    return [_start_counts(item_counts_stream(spark, landing, layout, files_per_trigger), layout, "item_counts")]
+    panes = item_panes(spark, landing, layout, files_per_trigger)
+    return [_start_item_paned(panes, layout, "item_counts", _counts_sink(layout, "item_counts"))]
 
 
 def start_hot_items(spark, landing, work_dir, n: int = 5, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
     """Top ``n`` items per sliding hour, each window emitted once after it closes."""
     layout = Layout(work_dir, poll)
-    counts = item_counts_stream(spark, landing, layout, files_per_trigger)
-    return [_start_closed(counts, layout, "hot_items", _ranked_sink(layout, "item_id", n, "hot_items"))]
+    panes = item_panes(spark, landing, layout, files_per_trigger)
+    return [_start_item_paned(panes, layout, "hot_items", _ranked_sink(layout, "item_id", n, "hot_items"))]
 
 
 def start_hot_items_report(
@@ -305,9 +323,9 @@ def start_hot_items_report(
 ) -> list[StreamingQuery]:
     """Hot items as one text report per closed window (``echo`` also prints them)."""
     layout = Layout(work_dir, poll)
-    counts = item_counts_stream(spark, landing, layout, files_per_trigger)
+    panes = item_panes(spark, landing, layout, files_per_trigger)
     sink = _report_sink(layout, "item_id", n, item_reports, "hot_items_report", echo)
-    return [_start_closed(counts, layout, "hot_items_report", sink)]
+    return [_start_item_paned(panes, layout, "hot_items_report", sink)]
 
 
 # Streaming SQL over a watermarked view.  Non-views are masked, not filtered,
@@ -340,7 +358,7 @@ def sql_item_counts_stream(
         behavior_file_stream(spark, landing, files_per_trigger), spark, layout.control, "parquet"
     )
     events = register_behavior_view(raw, view + "_events")
-    watermarked = spark.table(events).withWatermark("event_time", ITEM_DELAY)
+    watermarked = spark.table(events).withWatermark("event_time", _duration(ITEM_DELAY_S))
     watermarked.createOrReplaceTempView(view)
     return spark.sql(STREAM_ITEM_COUNTS_SQL.format(view=view))
 
@@ -364,8 +382,8 @@ def start_hot_items_from_log(
     """Raw behavior files in, each window's final top ``n`` out, malformed lines quarantined."""
     layout = Layout(work_dir, poll)
     events = behavior_log_stream(spark, landing, layout, files_per_trigger)
-    counts = masked_window_counts(events, "item_id", is_page_view("behavior"), "event_time", ITEM_HOUR, ITEM_DELAY)
-    ranked = _start_closed(counts, layout, "hot_items_from_log", _ranked_sink(layout, "item_id", n, "hot_items_from_log"))
+    panes = pane_counts(events, "item_id", is_page_view("behavior"), "event_time", ITEM_HOUR, ITEM_DELAY_S)
+    ranked = _start_item_paned(panes, layout, "hot_items_from_log", _ranked_sink(layout, "item_id", n, "hot_items_from_log"))
     quarantine = _start_line_split(
         spark, landing, layout, files_per_trigger, parse_behavior_lines, None, "behavior_quarantine"
     )
@@ -454,12 +472,8 @@ def start_page_counts(spark, landing, work_dir, files_per_trigger=None, poll: st
     """GET non-asset requests per URL and 10-minute window sliding by 5 s, once the window has closed."""
     layout = Layout(work_dir, poll)
     panes = request_panes(spark, landing, layout, files_per_trigger, "url", is_page_request("method", "url"))
-
-    def write(counts: DataFrame, batch_id: int) -> None:
-        write_batch(counts, layout.path("page_counts"), batch_id)
-
     return [
-        _start_paned(panes, layout, "url", "page_counts", write),
+        _start_paned(panes, layout, "url", "page_counts", _counts_sink(layout, "page_counts")),
         _quarantine_access(spark, landing, layout, files_per_trigger),
     ]
 
@@ -565,7 +579,7 @@ def read_output(spark: SparkSession, work_dir: str, name: str, schema: T.StructT
     path = Layout(work_dir).path(name)
     if name.endswith("_sql"):
         return read_windows(spark, path, schema)
-    if name.endswith("item_counts"):
+    if name == "sql_item_counts":
         try:
             return spark.read.schema(schema).parquet(path)
         except Exception as err:

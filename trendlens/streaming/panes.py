@@ -1,9 +1,10 @@
 """Sliding windows of a stream, assembled from pane counts.
 
-A request lies in 120 windows of ten minutes that slide by five seconds.  A
-stream that counts per window updates 120 counters for each request.  Here
-the stream counts per key and *pane*, the five seconds between two window
-ends, which is one counter for each request.  Each micro-batch stores the
+A request lies in 120 windows of ten minutes that slide by five seconds, a
+view in 12 windows of an hour that slide by five minutes.  A stream that counts
+per window updates as many counters for each of them.  Here the stream counts
+per key and *pane*, the time between two window ends, which is one counter for
+each event.  Each micro-batch stores the
 panes it changed.  When event time passes the end of a window, the window's
 counts are added up from the stored panes, once.
 """
@@ -15,10 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators.windows import SlidingWindow, floor_div, int_range
+from trendlens.operators.windows import SlidingWindow, floor_div, int_range, spread_by
 from trendlens.sources.blocks import BlockTable
 from trendlens.streaming.progress import Progress
-from trendlens.streaming.sinks import for_each_batch
 
 # Panes per time block of the store, in windows.
 WINDOWS_PER_BLOCK = 6
@@ -43,34 +43,55 @@ def pane_counts(events: DataFrame, key: str, keep: Column, time_col: str, window
 class ClosedWindows:
     """Turns the changed panes of each micro-batch into the counts of the windows that closed.
 
+    Windows close in the micro-batch that brings event time past their end.
+    With ``wait`` they close in the next one, whose late rows still count in
+    them: that is when Spark's own windowed aggregation emits a window.
+
     ``folder`` belongs to the stream's checkpoint: a stream that starts with
     a new checkpoint starts with no panes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, key_type: str, window: SlidingWindow, delay_s: int):
-        self.key, self.window, self.delay_s = key, window, delay_s
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, key_type: str, window: SlidingWindow, delay_s: int, wait: bool = False
+    ):
+        self.key, self.window, self.delay_s, self.wait = key, window, delay_s, wait
         self.block = WINDOWS_PER_BLOCK * window.fanout
         self.panes = BlockTable(spark, f"{folder}/panes", f"{key} {key_type}, pane long, c long")
-        self.closed = Progress(spark, f"{folder}/closed")  # number of the last closed window
+        self.reached = Progress(spark, f"{folder}/closed")  # number of the last window whose end has passed
 
-    def store(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
-        """Keep the batch's panes; the last window closed before the batch and after it."""
+    def store(self, batch: DataFrame, batch_id: int) -> int | None:
+        """Keep the batch's panes; the last window whose end has passed after it."""
         panes = batch.where(F.col(self.key).isNotNull()).select(self.key, "pane", "c")
-        self.panes.write(panes.withColumn("block", floor_div(F.col("pane"), self.block)).withColumn("part", F.lit(batch_id)))
-        earlier = self.closed.before(batch_id)
+        panes = panes.withColumn("block", floor_div(F.col("pane"), self.block)).withColumn("part", F.lit(batch_id))
+        self.panes.write(panes.hint("rebalance", "block"))
+        earlier = self.reached.before(batch_id)
         before = None if earlier is None else earlier[1]
         latest = batch.agg(F.max(F.unix_seconds("latest"))).first()[0]
         if latest is None:
-            return before, before
+            return before
         until = (latest - self.delay_s) // self.window.slide_s
-        return before, until if before is None else max(before, until)
-
-    def counts(self, batch_id: int, before: int | None, until: int) -> DataFrame:
-        """Counts per (window_end, key) of the windows after number ``before`` up to ``until``."""
+        return until if before is None else max(before, until)
+
+    def closing(self, batch_id: int, until: int | None) -> tuple[int | None, int | None]:
+        """The last window closed before a batch that got as far as ``until``, and the last one closed with it."""
+        earlier = self.reached.before(batch_id)
+        if not self.wait or earlier is None:
+            return (None if earlier is None else earlier[1]), (None if self.wait else until)
+        first = self.reached.before(earlier[0])
+        return (None if first is None else first[1]), earlier[1]
+
+    def counts(self, batch_id: int, before: int | None, until: int) -> DataFrame | None:
+        """Counts per (window_end, key) of the windows after number ``before`` up to ``until``, None if there are none."""
         first = None if before is None else (before + 1 - self.window.fanout) // self.block
         blocks = {x for x in self.panes.blocks() if x <= until // self.block and (first is None or x >= first)}
+        panes = self.panes.read(blocks).where((F.col("part") <= batch_id) & (F.col("pane") < until))
+        if before is not None:
+            panes = panes.where(F.col("pane") + self.window.fanout > before)
+        if panes.isEmpty():
+            return None
+        # Panes are few and their windows many, so they are dealt to all tasks before they are spread.
         # A pane only ever grows, so its largest count is the newest.
-        totals = self.panes.read(blocks).where(F.col("part") <= batch_id).groupBy(self.key, "pane").agg(F.max("c").alias("c"))
+        totals = spread_by(panes, [self.key]).groupBy(self.key, "pane").agg(F.max("c").alias("c"))
         begin = F.col("pane") + 1 if before is None else F.greatest(F.col("pane") + 1, F.lit(before + 1))
         ends = int_range(begin, F.least(F.col("pane") + self.window.fanout, F.lit(until)))
         spread = totals.select(self.key, F.explode(ends).alias("end_index"), "c")
@@ -82,16 +103,19 @@ def for_closed_windows(
     windows: ClosedWindows, fn: Callable[[DataFrame, int], None]
 ) -> Callable[[DataFrame, int], None]:
     """A per-batch writer that hands ``fn`` the counts of the windows that a batch of panes closed."""
-    write = for_each_batch(fn)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            before, until = windows.store(batch, batch_id)
-            if until is not None and until != before:
-                write(windows.counts(batch_id, before, until), batch_id)
-                windows.closed.complete(batch_id, until)
+            reached = windows.store(batch, batch_id)
         finally:
             batch.unpersist()
+        before, until = windows.closing(batch_id, reached)
+        if until is not None and until != before:
+            counts = windows.counts(batch_id, before, until)
+            if counts is not None:
+                fn(counts, batch_id)
+        if reached is not None:
+            windows.reached.complete(batch_id, reached)
 
     return run

@@ -29,13 +29,15 @@ def replace_windows(rankings: DataFrame, table: str, staging: str) -> None:
     hours = {int(x.removeprefix("block=")) for x in names_in(spark, table) if x.startswith("block=")}
     schema = T.StructType([*rankings.schema.fields, T.StructField("block", T.LongType())])
     if "_SUCCESS" not in names_in(spark, staging):
-        new = rankings.withColumn("block", floor_div(F.unix_seconds("window_end"), BLOCK_S))
+        ranked = rankings.withColumn("block", floor_div(F.unix_seconds("window_end"), BLOCK_S)).persist()
+        new = ranked
         first, last, touched = new.agg(F.min("window_end"), F.max("window_end"), F.collect_set("block")).first()
         held = [f"{table}/block={x}" for x in sorted(hours & set(touched))]
         if held:
             old = spark.read.schema(schema).option("basePath", table).parquet(*held)
             new = new.unionByName(old.where(~F.col("window_end").between(F.lit(first), F.lit(last))))
         new.repartition("block").write.mode("overwrite").partitionBy("block").parquet(staging)
+        ranked.unpersist()
     content = spark.read.schema(schema).parquet(staging)
     writer = content.repartition("block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("block").parquet(table)
