@@ -12,7 +12,7 @@ from trendlens.operators.pruning import PRUNE, pruned_panes, top_n_windows
 from trendlens.operators.ranking import top_n_by_count
 from trendlens.operators.windows import ITEM_HOUR, SlidingWindow, sliding_counts
 from trendlens.plans.items import hot_items, hot_items_of
-from trendlens.plans.pages import hot_pages
+from trendlens.plans.pages import hot_ips, hot_pages
 
 
 def same_rows(one, other):
@@ -48,3 +48,28 @@ def test_rare_keys_are_not_spread_over_their_windows(spark):
     # Only before the first and after the last full hour of views can a rare item reach the top.
     assert spread.where("item_id >= 1000").count() < 0.4 * 12 * len(rare)
     assert same_rows(top_n_windows(views, "item_id", "ts_s", ITEM_HOUR, 5), hot_items_of(views))
+
+
+@pytest.mark.parametrize("job", [hot_items, hot_pages, hot_ips])
+def test_rare_keys_are_ruled_out_unless_the_session_says_otherwise(spark, data_root, job):
+    pruned = job(spark, f"{data_root}/sf0.001")
+    spark.conf.set(PRUNE, "false")
+    try:
+        plain = job(spark, f"{data_root}/sf0.001")
+    finally:
+        spark.conf.unset(PRUNE)
+    joins = [x._jdf.queryExecution().optimizedPlan().toString().count("Join") for x in (plain, pruned)]
+    assert joins == [0, 1]
+    assert same_rows(plain, pruned)
+
+
+def test_stretches_add_up_to_the_counts_of_single_windows(spark):
+    pick = random.Random(7)
+    rows = [(pick.choice("abc"), pick.randrange(-500, 500)) for _ in range(300)]
+    window, expected = SlidingWindow(60, 5), {}
+    for key, t in rows:
+        for end in range(t // 5 + 1, t // 5 + 13):
+            expected[key, end * 5] = expected.get((key, end * 5), 0) + 1
+    counts = sliding_counts(spark.createDataFrame(rows, "key string, t long"), ["key"], "t", window, method="pane")
+    found = counts.select("key", F.unix_seconds("window_end"), "cnt").collect()
+    assert len(found) == len(expected) and {(k, e): c for k, e, c in found} == expected

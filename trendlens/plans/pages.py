@@ -102,7 +102,10 @@ def hot_static_assets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 client IPs by requests per 10-minute window sliding by 5 seconds."""
-    counts = key_window_counts(requests_of(spark, base_dir), "ip")
+    requests = requests_of(spark, base_dir)
+    if prunes(requests):
+        return top_n_windows(with_seconds(requests), "ip", "ts_s", PAGE_TEN_MINUTES, 5)
+    counts = key_window_counts(requests, "ip")
     return top_n_by_count(counts, ["window_end"], "ip", 5).select(
         "window_end", "ip", "cnt", "row_num"
     )
