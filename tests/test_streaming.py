@@ -165,6 +165,51 @@ def test_panes_of_closed_windows_are_dealt_to_all_tasks(spark, tmp_folder):
     assert counts.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("top", [None, 2])
+def test_closed_windows_add_up_batches_and_leave_rare_keys_to_nobody(spark, tmp_folder, top):
+    window = SlidingWindow(60, 5)
+    closed = ClosedWindows(spark, tmp_folder, "key", "string", window, 0, adds=True, top=top)
+    expected, got = {}, []
+    close = for_closed_windows(closed, lambda counts, batch_id: got.extend(counts.collect()))
+    for batch in range(3):
+        # Three keys in every pane and one that comes once; the second batch starts in the last pane of the first.
+        rows = [(k, p, n) for p in range(batch * 30, batch * 30 + 31) for n, k in enumerate("abc", start=1)] + [(f"rare{batch}", batch * 30 + 15, 1)]
+        for key, pane, n in rows:
+            for end in range(pane + 1, pane + 13):
+                expected[end, key] = expected.get((end, key), 0) + n
+        close(spark.createDataFrame(rows, "key string, pane long, c long").withColumn("latest", F.timestamp_seconds(F.col("pane") * 5)), batch)
+    found = {(int(r.window_end.timestamp()) // 5, r.key): r.cnt for r in got}
+    # Windows end by the last pane; the pane that two batches share counts twice only in windows that were open.
+    wanted = {k: v for k, v in expected.items() if k[0] <= 90}
+    assert len(found) == len(got) and found.items() <= wanted.items()
+    if top is None:
+        assert found == wanted
+    else:
+        assert {k for k in wanted if k[1] in "bc"} <= found.keys()
+        assert len([k for k in found if k[1].startswith("rare")]) < 12
+
+
+def test_log_lines_are_read_by_one_query_that_sets_malformed_ones_aside(spark, tmp_folder):
+    os.makedirs(tmp_folder + "/landing")
+    # Made up for the test, the broken line included.
+    lines = ["10.0.0.1 - - 02/03/2026:00:00:10 +0800 GET /a", "broken", "10.0.0.1 - - 02/03/2026:00:00:12 +0800 POST /b"]
+    with open(tmp_folder + "/landing/one.log", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    for start, name, schema, rows in (
+        (jobs.start_hot_ips, "hot_ips", jobs.IP_RANKED, 120), (jobs.start_visits, "visits", jobs.VISITS, 1),
+    ):
+        job = f"{tmp_folder}/{name}"
+        queries = start(spark, tmp_folder + "/landing", job, poll="0 seconds")
+        jobs.run_available(queries)
+        jobs.end_input(spark, job, "text", "access")
+        jobs.run_available(queries)
+        jobs.stop(queries)
+        assert len(queries) == 1
+        assert jobs.read_output(spark, job, name, schema).count() == rows
+        malformed = spark.read.parquet(job + "/access_quarantine").select("file_name", "line_no", "line").collect()
+        assert [tuple(r) for r in malformed] == [("one.log", 2, "broken")]
+
+
 def test_a_request_is_counted_in_one_pane(spark, tmp_folder):
     land(tmp_folder + "/landing", [[ev(f"k{i}@{1000 + i}") for i in range(50)]])
     events = spark.readStream.schema(SCHEMA).parquet(tmp_folder + "/landing").withColumn("t", F.timestamp_seconds("ts_s"))

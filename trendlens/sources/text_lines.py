@@ -42,7 +42,7 @@ MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Give split-local rows (file_path, file_name, block_start, pos, line) line numbers.
+    """Give split-local rows (file_path, file_name, block_start, pos and others, such as line) line numbers.
 
     The per-split table (one row per file split) is checkpointed once to the
     session's shared checkpoint folder; when its size is within
@@ -68,5 +68,5 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return raw.join(offsets, ["file_path", "block_start"]).select(
         "file_name",
         (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
-        "line",
+        *[c for c in raw.columns if c not in ("file_path", "file_name", "block_start", "pos")],
     )

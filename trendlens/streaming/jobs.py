@@ -22,12 +22,12 @@ from trendlens.functions.timecols import instant_from_seconds
 from trendlens.operators.ranking import top_n_by_count
 from trendlens.operators.reports import item_reports, page_reports
 from trendlens.operators.windows import ITEM_HOUR, PAGE_TEN_MINUTES, SlidingWindow
-from trendlens.sources.access_feed import access_requests, parse_access_lines
+from trendlens.sources.access_feed import parse_access_lines
 from trendlens.sources.behavior_feed import LENIENT, behavior_events, parse_behavior_lines
 from trendlens.sources.text_lines import number_lines
 from trendlens.sources.views import register_behavior_view
 from trendlens.streaming.carts import WaitingCarts, for_abandoned_carts
-from trendlens.streaming.panes import ClosedWindows, for_closed_windows, pane_counts
+from trendlens.streaming.panes import ClosedWindows, batch_panes, for_closed_windows, pane_counts
 from trendlens.streaming.sinks import for_each_batch, read_batches, write_batch
 from trendlens.streaming.sources import (
     END_OF_INPUT_ACCESS_LINE,
@@ -170,16 +170,6 @@ def behavior_log_stream(
     return behavior_events(_unnumbered(lines), LENIENT)
 
 
-def request_stream(
-    spark: SparkSession, landing: str, layout: Layout, files_per_trigger: int | None
-) -> DataFrame:
-    """Parsed requests from raw access-log files (malformed lines dropped)."""
-    lines = with_end_of_input(
-        text_file_stream(spark, landing, files_per_trigger), spark, layout.control, "text"
-    )
-    return access_requests(_unnumbered(lines), LENIENT)
-
-
 def _view_key() -> Column:
     return is_page_view("behavior") & F.col("item_id").isNotNull()
 
@@ -202,17 +192,10 @@ def _start_closed(counts: DataFrame, layout: Layout, name: str, sink: Sink) -> S
     return _writer(counts, layout, name).outputMode("append").foreachBatch(for_each_batch(sink)).start()
 
 
-def _start_paned(panes: DataFrame, layout: Layout, key: str, name: str, sink: Sink) -> StreamingQuery:
-    """The same for a stream of page panes, whose windows are assembled as they close."""
+def _start_item_paned(panes: DataFrame, layout: Layout, name: str, sink: Sink, top: int | None = None) -> StreamingQuery:
+    """The same for a stream of item panes, whose windows are assembled as they close; ``top`` if the sink ranks them."""
     folder = layout.path(f"checkpoint_{name}/windows")
-    windows = ClosedWindows(panes.sparkSession, folder, key, "string", PAGE_TEN_MINUTES, PAGE_DELAY_S)
-    return _writer(panes, layout, name).outputMode("update").foreachBatch(for_closed_windows(windows, sink)).start()
-
-
-def _start_item_paned(panes: DataFrame, layout: Layout, name: str, sink: Sink) -> StreamingQuery:
-    """The same for a stream of item panes."""
-    folder = layout.path(f"checkpoint_{name}/windows")
-    windows = ClosedWindows(panes.sparkSession, folder, "item_id", "long", ITEM_HOUR, ITEM_DELAY_S, wait=True)
+    windows = ClosedWindows(panes.sparkSession, folder, "item_id", "long", ITEM_HOUR, ITEM_DELAY_S, wait=True, top=top)
     return _writer(panes, layout, name).outputMode("update").foreachBatch(for_closed_windows(windows, sink)).start()
 
 
@@ -315,7 +298,7 @@ def start_hot_items(spark, landing, work_dir, n: int = 5, files_per_trigger=None
     """Top ``n`` items per sliding hour, each window emitted once after it closes."""
     layout = Layout(work_dir, poll)
     panes = item_panes(spark, landing, layout, files_per_trigger)
-    return [_start_item_paned(panes, layout, "hot_items", _ranked_sink(layout, "item_id", n, "hot_items"))]
+    return [_start_item_paned(panes, layout, "hot_items", _ranked_sink(layout, "item_id", n, "hot_items"), n)]
 
 
 def start_hot_items_report(
@@ -325,7 +308,7 @@ def start_hot_items_report(
     layout = Layout(work_dir, poll)
     panes = item_panes(spark, landing, layout, files_per_trigger)
     sink = _report_sink(layout, "item_id", n, item_reports, "hot_items_report", echo)
-    return [_start_item_paned(panes, layout, "hot_items_report", sink)]
+    return [_start_item_paned(panes, layout, "hot_items_report", sink, n)]
 
 
 # Streaming SQL over a watermarked view.  Non-views are masked, not filtered,
@@ -383,10 +366,9 @@ def start_hot_items_from_log(
     layout = Layout(work_dir, poll)
     events = behavior_log_stream(spark, landing, layout, files_per_trigger)
     panes = pane_counts(events, "item_id", is_page_view("behavior"), "event_time", ITEM_HOUR, ITEM_DELAY_S)
-    ranked = _start_item_paned(panes, layout, "hot_items_from_log", _ranked_sink(layout, "item_id", n, "hot_items_from_log"))
-    quarantine = _start_line_split(
-        spark, landing, layout, files_per_trigger, parse_behavior_lines, None, "behavior_quarantine"
-    )
+    ranked = _start_item_paned(panes, layout, "hot_items_from_log", _ranked_sink(layout, "item_id", n, "hot_items_from_log"), n)
+    lines = text_file_stream(spark, landing, files_per_trigger)
+    quarantine = _start_lines(lines, layout, "behavior_quarantine", parse_behavior_lines, "behavior_quarantine")
     return [ranked, quarantine]
 
 
@@ -405,34 +387,34 @@ def start_abandoned_carts(spark, landing, work_dir, files_per_trigger=None, poll
 # --- line-numbered ingest -----------------------------------------------------------
 
 
-def _start_line_split(
-    spark, landing, layout, files_per_trigger, parse, typed_select, name
+def _start_lines(
+    lines: DataFrame, layout: Layout, name: str, parse: Callable[[DataFrame], DataFrame], quarantine: str, fn: Sink | None = None
 ) -> StreamingQuery:
-    """Number each arriving file's lines, parse them and write typed rows and quarantine.
+    """Parse every micro-batch of lines once, set malformed lines aside and hand the valid ones to ``fn``.
 
-    A file is whole inside one micro-batch, so numbering within the batch is
-    exact.  The batch is parsed once (persisted) and split two ways; both
-    outputs are written per batch id, so replays overwrite.
+    A file is whole inside one micro-batch, so numbering its lines within the
+    batch is exact.  Lines keep their place in the file while they are parsed,
+    so one pass over the files serves numbers, quarantine and ``fn``.  The
+    quarantine is written per batch id, so replays overwrite.
     """
-    raw = text_file_stream(spark, landing, files_per_trigger)
-    typed_out = layout.path(f"{name}_typed")
-    quarantine_out = layout.path(f"{name}")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch.withColumn("pos", F.monotonically_increasing_id()))
-        parsed = parse(lines).persist()
+        place = F.struct("file_path", "block_start", F.monotonically_increasing_id().alias("pos"))
+        parsed = parse(batch.select("file_name", place.alias("line_no"), "line"))
+        others = [c for c in parsed.columns if c not in ("line_no", "line")]
+        # The text is needed of malformed lines only.
+        text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        parsed = parsed.select("line_no.*", text, *others).persist()
         try:
-            if typed_select is not None:
-                write_batch(typed_select(parsed.where(F.col("reason").isNull())), typed_out, batch_id)
-            write_batch(
-                parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
-                quarantine_out,
-                batch_id,
-            )
+            numbered = number_lines(parsed)
+            malformed = numbered.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+            write_batch(malformed, layout.path(quarantine), batch_id)
+            if fn is not None:
+                fn(numbered.where(F.col("reason").isNull()), batch_id)
         finally:
             parsed.unpersist()
 
-    return _writer(raw, layout, name).foreachBatch(for_each_batch(split)).start()
+    return _writer(lines, layout, name).foreachBatch(split).start()
 
 
 def _typed_requests(parsed: DataFrame) -> DataFrame:
@@ -444,75 +426,72 @@ def _typed_requests(parsed: DataFrame) -> DataFrame:
 def start_access_ingest(spark, landing, work_dir, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
     """Arriving access-log files into a typed table and a quarantine, each file once."""
     layout = Layout(work_dir, poll)
-    return [
-        _start_line_split(
-            spark, landing, layout, files_per_trigger, parse_access_lines, _typed_requests, "access"
-        )
-    ]
+
+    def write(requests: DataFrame, batch_id: int) -> None:
+        write_batch(_typed_requests(requests), layout.path("access_typed"), batch_id)
+
+    return [_start_lines(text_file_stream(spark, landing, files_per_trigger), layout, "access", parse_access_lines, "access", write)]
 
 
 # --- access-log jobs --------------------------------------------------------------
 
 
-def request_panes(
-    spark: SparkSession, landing: str, layout: Layout, files_per_trigger: int | None, key: str, keep: Column
-) -> DataFrame:
-    """Streaming requests per key and 5-second pane, one minute of allowed disorder."""
-    requests = request_stream(spark, landing, layout, files_per_trigger)
-    return pane_counts(requests, key, keep, "event_time", PAGE_TEN_MINUTES, PAGE_DELAY_S)
+def _start_requests(spark, landing, layout: Layout, files_per_trigger, name: str, fn: Sink) -> StreamingQuery:
+    """Hand the requests of arriving access-log files to ``fn``, batch by batch, malformed lines quarantined."""
+    lines = with_end_of_input(text_file_stream(spark, landing, files_per_trigger), spark, layout.control, "text")
+    return _start_lines(lines, layout, name, parse_access_lines, "access_quarantine", fn)
 
 
-def _quarantine_access(spark, landing, layout, files_per_trigger) -> StreamingQuery:
-    return _start_line_split(
-        spark, landing, layout, files_per_trigger, parse_access_lines, None, "access_quarantine"
-    )
+def _start_paned(
+    spark, landing, layout: Layout, files_per_trigger, key: str, panes: Callable[[DataFrame], DataFrame], name: str, sink: Sink,
+    top: int | None = None,
+) -> StreamingQuery:
+    """Hand ``sink`` the counts of closed 10-minute windows; ``panes`` counts a batch of requests per ``key`` and 5 seconds."""
+    folder = layout.path(f"checkpoint_{name}/windows")
+    windows = ClosedWindows(spark, folder, key, "string", PAGE_TEN_MINUTES, PAGE_DELAY_S, adds=True, top=top)
+    close = for_closed_windows(windows, sink)
+    return _start_requests(spark, landing, layout, files_per_trigger, name, lambda requests, batch_id: close(panes(requests), batch_id))
+
+
+def _page_panes(requests: DataFrame) -> DataFrame:
+    """GET non-asset requests per URL and 5-second pane."""
+    return batch_panes(requests, "url", is_page_request("method", "url"), "event_time", PAGE_TEN_MINUTES)
+
+
+def _ip_panes(requests: DataFrame) -> DataFrame:
+    """Requests of any kind per client IP and 5-second pane."""
+    return batch_panes(requests, "ip", F.lit(True), "event_time", PAGE_TEN_MINUTES)
 
 
 def start_page_counts(spark, landing, work_dir, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
     """GET non-asset requests per URL and 10-minute window sliding by 5 s, once the window has closed."""
     layout = Layout(work_dir, poll)
-    panes = request_panes(spark, landing, layout, files_per_trigger, "url", is_page_request("method", "url"))
-    return [
-        _start_paned(panes, layout, "url", "page_counts", _counts_sink(layout, "page_counts")),
-        _quarantine_access(spark, landing, layout, files_per_trigger),
-    ]
+    sink = _counts_sink(layout, "page_counts")
+    return [_start_paned(spark, landing, layout, files_per_trigger, "url", _page_panes, "page_counts", sink)]
 
 
 def start_hot_pages(spark, landing, work_dir, n: int = 3, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
     layout = Layout(work_dir, poll)
-    panes = request_panes(spark, landing, layout, files_per_trigger, "url", is_page_request("method", "url"))
-    return [
-        _start_paned(panes, layout, "url", "hot_pages", _ranked_sink(layout, "url", n, "hot_pages")),
-        _quarantine_access(spark, landing, layout, files_per_trigger),
-    ]
+    sink = _ranked_sink(layout, "url", n, "hot_pages")
+    return [_start_paned(spark, landing, layout, files_per_trigger, "url", _page_panes, "hot_pages", sink, n)]
 
 
 def start_hot_ips(spark, landing, work_dir, n: int = 5, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
     """Top ``n`` client IPs by requests of any kind, to notice crawlers while they crawl."""
     layout = Layout(work_dir, poll)
-    panes = request_panes(spark, landing, layout, files_per_trigger, "ip", F.lit(True))
-    return [
-        _start_paned(panes, layout, "ip", "hot_ips", _ranked_sink(layout, "ip", n, "hot_ips")),
-        _quarantine_access(spark, landing, layout, files_per_trigger),
-    ]
+    sink = _ranked_sink(layout, "ip", n, "hot_ips")
+    return [_start_paned(spark, landing, layout, files_per_trigger, "ip", _ip_panes, "hot_ips", sink, n)]
 
 
 def start_visits(spark, landing, work_dir, files_per_trigger=None, poll: str = POLL) -> list[StreamingQuery]:
     """Finished site visits, each once when its client has been silent for half an hour."""
     layout = Layout(work_dir, poll)
-    lines = with_end_of_input(text_file_stream(spark, landing, files_per_trigger), spark, layout.control, "text")
     open_visits = OpenVisits(spark, layout.path("checkpoint_visits/visits"), PAGE_DELAY_S)
 
-    def parse(batch: DataFrame) -> DataFrame:
-        return access_requests(number_lines(batch.withColumn("pos", F.monotonically_increasing_id())), LENIENT)
-
     def write(visits: DataFrame, batch_id: int) -> None:
         write_batch(visits, layout.path("visits"), batch_id)
 
-    return [
-        _writer(lines, layout, "visits").foreachBatch(for_finished_visits(open_visits, parse, write)).start(),
-        _quarantine_access(spark, landing, layout, files_per_trigger),
-    ]
+    return [_start_requests(spark, landing, layout, files_per_trigger, "visits", for_finished_visits(open_visits, write))]
 
 
 def start_hot_pages_report(
@@ -520,18 +499,15 @@ def start_hot_pages_report(
 ) -> list[StreamingQuery]:
     """Hot pages as one text report per closed window (``echo`` also prints them)."""
     layout = Layout(work_dir, poll)
-    panes = request_panes(spark, landing, layout, files_per_trigger, "url", is_page_request("method", "url"))
-    return [
-        _start_paned(panes, layout, "url", "hot_pages_report", _report_sink(layout, "url", n, page_reports, "hot_pages_report", echo)),
-        _quarantine_access(spark, landing, layout, files_per_trigger),
-    ]
+    sink = _report_sink(layout, "url", n, page_reports, "hot_pages_report", echo)
+    return [_start_paned(spark, landing, layout, files_per_trigger, "url", _page_panes, "hot_pages_report", sink, n)]
 
 
-# Requests per URL and pane over the watermarked view; the windows are ranked as they close.
+# Requests per URL and pane over a view of the arrived requests; the windows are ranked as they close.
 STREAM_PAGE_PANES_SQL = """
-SELECT url, unix_seconds(window.start) div 5 AS pane, count(url) AS c, max(event_time) AS latest
+SELECT url, CAST(floor(unix_seconds(event_time) / 5) AS BIGINT) AS pane, count(url) AS c, max(event_time) AS latest
 FROM {view}
-GROUP BY window(event_time, '5 seconds'), url
+GROUP BY ALL
 """
 
 STREAM_PAGE_RANK_SQL = """
@@ -547,11 +523,13 @@ WHERE row_num <= 5
 def start_hot_pages_sql(spark, landing, work_dir, files_per_trigger=None, view: str = "request_stream", poll: str = POLL) -> list[StreamingQuery]:
     """SQL top-5 URLs over all requests, kept in a table that is replaced window by window."""
     layout = Layout(work_dir, poll)
-    kept_for = f"{PAGE_DELAY_S + PAGE_TEN_MINUTES.size_s} seconds"
-    requests = request_stream(spark, landing, layout, files_per_trigger).withWatermark("event_time", kept_for)
-    requests.createOrReplaceTempView(view)
-    panes = spark.sql(STREAM_PAGE_PANES_SQL.format(view=view))
-    return [_start_paned(panes, layout, "url", "hot_pages_sql", _sql_table_sink(layout, "hot_pages_sql", STREAM_PAGE_RANK_SQL))]
+
+    def panes(requests: DataFrame) -> DataFrame:
+        requests.createOrReplaceTempView(view)
+        return requests.sparkSession.sql(STREAM_PAGE_PANES_SQL.format(view=view))
+
+    sink = _sql_table_sink(layout, "hot_pages_sql", STREAM_PAGE_RANK_SQL)
+    return [_start_paned(spark, landing, layout, files_per_trigger, "url", panes, "hot_pages_sql", sink, 5)]
 
 
 # --- driving and reading --------------------------------------------------------------

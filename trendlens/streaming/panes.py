@@ -7,6 +7,10 @@ per key and *pane*, the time between two window ends, which is one counter for
 each event.  Each micro-batch stores the
 panes it changed.  When event time passes the end of a window, the window's
 counts are added up from the stored panes, once.
+
+The stored panes are all that has to be remembered.  So a job that looks at
+each micro-batch anyway stores what the batch adds to its panes
+(``batch_panes``) and needs no counters in the stream itself.
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators.windows import SlidingWindow, floor_div, int_range, spread_by
+from trendlens.operators.pruning import contenders
+from trendlens.operators.windows import SlidingWindow, each_window, floor_div, span_changes, spread_by, stretches
 from trendlens.sources.blocks import BlockTable
 from trendlens.streaming.progress import Progress
 
@@ -40,6 +45,12 @@ def pane_counts(events: DataFrame, key: str, keep: Column, time_col: str, window
     ).select(key, floor_div(F.unix_seconds("window.start"), window.slide_s).alias("pane"), "c", "latest")
 
 
+def batch_panes(events: DataFrame, key: str, keep: Column, time_col: str, window: SlidingWindow) -> DataFrame:
+    """(key, pane, c, latest) of one micro-batch alone.  Rows failing ``keep`` have a null key here too."""
+    pane = window.pane(F.unix_seconds(time_col)).alias("pane")
+    return events.groupBy(F.when(keep, F.col(key)).alias(key), pane).agg(F.count(F.when(keep, F.col(key))).alias("c"), F.max(time_col).alias("latest"))
+
+
 class ClosedWindows:
     """Turns the changed panes of each micro-batch into the counts of the windows that closed.
 
@@ -47,14 +58,20 @@ class ClosedWindows:
     With ``wait`` they close in the next one, whose late rows still count in
     them: that is when Spark's own windowed aggregation emits a window.
 
+    The batches hold each changed pane's count so far, or with ``adds`` what
+    the batch adds to it.  With ``top``, keys that can't be among a window's
+    ``top`` most frequent ones may be missing from its counts.
+
     ``folder`` belongs to the stream's checkpoint: a stream that starts with
     a new checkpoint starts with no panes.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: str, key_type: str, window: SlidingWindow, delay_s: int, wait: bool = False
+        self, spark: SparkSession, folder: str, key: str, key_type: str, window: SlidingWindow, delay_s: int, wait: bool = False,
+        adds: bool = False, top: int | None = None,
     ):
         self.key, self.window, self.delay_s, self.wait = key, window, delay_s, wait
+        self.adds, self.top = adds, top
         self.block = WINDOWS_PER_BLOCK * window.fanout
         self.panes = BlockTable(spark, f"{folder}/panes", f"{key} {key_type}, pane long, c long")
         self.reached = Progress(spark, f"{folder}/closed")  # number of the last window whose end has passed
@@ -90,12 +107,17 @@ class ClosedWindows:
         if panes.isEmpty():
             return None
         # Panes are few and their windows many, so they are dealt to all tasks before they are spread.
-        # A pane only ever grows, so its largest count is the newest.
-        totals = spread_by(panes, [self.key]).groupBy(self.key, "pane").agg(F.max("c").alias("c"))
-        begin = F.col("pane") + 1 if before is None else F.greatest(F.col("pane") + 1, F.lit(before + 1))
-        ends = int_range(begin, F.least(F.col("pane") + self.window.fanout, F.lit(until)))
-        spread = totals.select(self.key, F.explode(ends).alias("end_index"), "c")
-        counts = spread.groupBy("end_index", self.key).agg(F.sum("c").alias("cnt"))
+        # A pane only ever grows, so the largest of its counts so far is the newest.
+        total = F.sum("c") if self.adds else F.max("c")
+        totals = spread_by(panes, [self.key]).groupBy(self.key, "pane").agg(total.alias("cnt"))
+        first = F.col("pane") + 1 if before is None else F.greatest(F.col("pane") + 1, F.lit(before + 1))
+        last = F.least(F.col("pane") + self.window.fanout, F.lit(until))
+        found = stretches(span_changes(totals, [self.key], first, last, ["cnt"], self.window), [self.key], ["cnt"], self.window)
+        # The last block may go on after the windows that closed.
+        found = found.withColumn("end", F.least("end", F.lit(until))).where("begin <= end")
+        if self.top is not None:
+            found = contenders(found, self.key, "cnt", self.top, self.window, before, until)
+        counts = each_window(found, [self.key], ["cnt"])
         return counts.select(self.window.end_time(F.col("end_index")).alias("window_end"), self.key, "cnt")
 
 

@@ -43,13 +43,10 @@ class OpenVisits:
         write_batch(rows, f"{self.folder}/open", batch_id)
 
 
-def for_finished_visits(
-    open_visits: OpenVisits, parse: Callable[[DataFrame], DataFrame], fn: Callable[[DataFrame, int], None]
-) -> Callable[[DataFrame, int], None]:
-    """A per-batch writer that hands ``fn`` the visits that ended; ``parse`` turns a batch into requests."""
+def for_finished_visits(open_visits: OpenVisits, fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A writer for batches of requests that hands ``fn`` the visits that ended."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        requests = parse(batch).persist()
+    def run(requests: DataFrame, batch_id: int) -> None:
         visits, latest = open_visits.advance(requests, batch_id)
         visits.persist()
         try:
@@ -63,6 +60,5 @@ def for_finished_visits(
                 open_visits.progress.complete(batch_id, latest)
         finally:
             visits.unpersist()
-            requests.unpersist()
 
     return run
