@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import behavior_rows
 from trendlens.operators.pruning import PRUNE, pruned_panes, top_n_windows
 from trendlens.operators.ranking import top_n_by_count
-from trendlens.operators.windows import ITEM_HOUR, SlidingWindow, sliding_counts
+from trendlens.operators.windows import ITEM_HOUR, SlidingWindow, distinct_stretches, sliding_counts, sliding_distinct_counts
 from trendlens.plans.items import hot_items, hot_items_of
 from trendlens.plans.pages import hot_ips, hot_pages
 
@@ -73,3 +73,22 @@ def test_stretches_add_up_to_the_counts_of_single_windows(spark):
     counts = sliding_counts(spark.createDataFrame(rows, "key string, t long"), ["key"], "t", window, method="pane")
     found = counts.select("key", F.unix_seconds("window_end"), "cnt").collect()
     assert len(found) == len(expected) and {(k, e): c for k, e, c in found} == expected
+
+
+def test_every_window_has_a_visitor_once(spark):
+    pick = random.Random(9)
+    rows = [(pick.choice("ab"), pick.choice(["x", "y", "z", None]), pick.randrange(-300, 900)) for _ in range(120)]
+    window, people, visits = SlidingWindow(60, 5), {}, {}
+    for key, who, t in rows:
+        for end in range(t // 5 + 1, t // 5 + 13):
+            people.setdefault((key, end * 5), set()).update({who} - {None})
+            visits[key, end * 5] = visits.get((key, end * 5), 0) + 1
+    counts = sliding_distinct_counts(spark.createDataFrame(rows, "key string, who string, t long"), ["key"], "t", "who", window, "people", "visits")
+    found = {(r.key, int(r.window_end.timestamp())): (r.people, r.visits) for r in counts.collect()}
+    assert found == {k: (len(people[k]), n) for k, n in visits.items()} and counts.count() == len(found)
+
+
+def test_a_lasting_visitor_is_not_written_out_window_by_window(spark):
+    rows = spark.range(0, 12_000, 5).selectExpr("'k' as key", "'x' as who", "id as t")
+    found = distinct_stretches(rows, ["key"], F.col("t"), "who", SlidingWindow(600, 5), "people", "visits")
+    assert found.where("visits = 120").count() <= 40 and found.agg(F.max("people")).first()[0] == 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.predicates import is_behavior, is_page_request
 from trendlens.functions.text import field_at, strip_trailing_cr
 from trendlens.functions.timecols import epoch_day, hour_start, is_instant
+from trendlens.operators.pruning import top_n_windows_by_distinct
 from trendlens.operators.ranking import top_n, top_n_by_count
 from trendlens.operators.windows import (
     ITEM_HOUR,
@@ -168,8 +169,7 @@ def hot_items_by_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_pages_by_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 3 GET non-asset URLs per 10-minute window by distinct client IPs."""
     req = with_seconds(requests_of(spark, base_dir)).where(is_page_request("method", "url"))
-    counts = sliding_distinct_counts(req, ["url"], "ts_s", "ip", PAGE_TEN_MINUTES, "visitors")
-    ranked = top_n(counts, ["window_end"], [F.col("visitors").desc(), F.col("url").asc()], 3)
+    ranked = top_n_windows_by_distinct(req, "url", "ts_s", "ip", PAGE_TEN_MINUTES, 3, "visitors", "requests")
     return ranked.select("window_end", "url", "visitors", "row_num")
 
 
