@@ -21,7 +21,6 @@ from trendlens.operators.windows import (
     PAGE_TEN_MINUTES,
     SlidingWindow,
     sliding_counts,
-    sliding_distinct_counts,
     spread_by,
 )
 from trendlens.plans.items import hot_items_of, item_views, item_window_counts_of
@@ -159,11 +158,7 @@ def page_window_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_items_by_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 items per sliding hour by distinct viewing users (then item id)."""
     views = item_views(_behavior(spark, base_dir))
-    counts = sliding_distinct_counts(
-        views, ["item_id"], "ts_s", "user_id", ITEM_HOUR, "visitors", "views"
-    )
-    ranked = top_n(counts, ["window_end"], [F.col("visitors").desc(), F.col("item_id").asc()], 5)
-    return ranked.select("window_end", "item_id", "visitors", "views", "row_num")
+    return top_n_windows_by_distinct(views, "item_id", "ts_s", "user_id", ITEM_HOUR, 5, "visitors", "views")
 
 
 def hot_pages_by_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
