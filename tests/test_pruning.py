@@ -11,6 +11,7 @@ from tests.helpers import behavior_rows
 from trendlens.operators.pruning import PRUNE, pruned_panes, top_n_windows
 from trendlens.operators.ranking import top_n_by_count
 from trendlens.operators.windows import ITEM_HOUR, SlidingWindow, distinct_stretches, sliding_counts, sliding_distinct_counts
+from trendlens.plans.analytics import hot_items_multi_scale
 from trendlens.plans.items import hot_items, hot_items_of
 from trendlens.plans.pages import hot_ips, hot_pages
 
@@ -92,3 +93,8 @@ def test_a_lasting_visitor_is_not_written_out_window_by_window(spark):
     rows = spark.range(0, 12_000, 5).selectExpr("'k' as key", "'x' as who", "id as t")
     found = distinct_stretches(rows, ["key"], F.col("t"), "who", SlidingWindow(600, 5), "people", "visits")
     assert found.where("visits = 120").count() <= 40 and found.agg(F.max("people")).first()[0] == 1
+
+
+def test_each_scale_rules_out_rare_items(spark, data_root):
+    plan = hot_items_multi_scale(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 3

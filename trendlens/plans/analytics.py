@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.predicates import is_behavior, is_page_request
 from trendlens.functions.text import field_at, strip_trailing_cr
 from trendlens.functions.timecols import epoch_day, hour_start, is_instant
-from trendlens.operators.pruning import top_n_windows_by_distinct
+from trendlens.operators.pruning import top_n_windows, top_n_windows_by_distinct
 from trendlens.operators.ranking import top_n, top_n_by_count
 from trendlens.operators.windows import (
     ITEM_HOUR,
@@ -82,15 +82,12 @@ def hot_items_multi_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 viewed items at three window scales: 5 min / 1 min, 1 h / 5 min, 1 day / 1 h."""
     views = item_views(_behavior(spark, base_dir))
     scaled = [
-        sliding_counts(views, ["item_id"], "ts_s", SlidingWindow(size, slide)).withColumn(
-            "size_s", F.lit(size)
+        top_n_windows(views, "item_id", "ts_s", SlidingWindow(size, slide), 5).select(
+            F.lit(size).alias("size_s"), "window_end", "item_id", "cnt", "row_num"
         )
         for size, slide in ITEM_SCALES
     ]
-    counts = reduce(DataFrame.unionByName, scaled)
-    return top_n_by_count(counts, ["size_s", "window_end"], "item_id", 5).select(
-        "size_s", "window_end", "item_id", "cnt", "row_num"
-    )
+    return reduce(DataFrame.unionByName, scaled)
 
 
 def hot_items_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
