@@ -67,3 +67,8 @@ def test_filters_do_not_parse_log_lines_again(spark, data_root, events, table):
     plan = executed(typed.where("event_time > timestamp '2020-01-01'"))
     assert plan.count("Generate") == 1
     assert all("split(" not in x[:1500].split("Generate")[0] for x in plan.split("Filter ")[1:])
+
+
+@pytest.mark.parametrize("job", [items.item_window_counts_sql])
+def test_sql_counts_do_not_copy_views_into_their_windows(spark, data_root, job):
+    assert "Expand" not in executed(job(spark, f"{data_root}/sf0.001"))
