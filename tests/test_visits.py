@@ -53,3 +53,9 @@ def test_buys_follow_views_by_up_to_a_day(spark):
     found = [tuple(r) for r in bought_after_viewing_of(behavior_rows(spark, rows)).collect()]
     assert sorted(found) == [(10, 20, 2, 1), (10, 22, 2, 2), (30, 40, 1, 1)]
     assert dt.datetime.fromtimestamp(DAY, dt.timezone.utc).hour == 0
+
+
+def test_pieces_are_summed_up_where_they_are_found(spark):
+    rows = spark.range(100).selectExpr("id % 3 as key", "id * 900 as t")
+    pieces = with_pieces(rows, "key", "t", 1800).groupBy("key", "hour", "piece").agg({"t": "max"})
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -20,13 +20,17 @@ HOUR_S = 3600
 
 
 def with_pieces(events: DataFrame, key: str, time_s: str, gap_s: int) -> DataFrame:
-    """Add ``piece``, the time of the first event of the event's piece."""
-    hour = Window.partitionBy(key, "_hour").orderBy(time_s)
+    """Add ``piece``, the time of the first event of the event's piece, and its ``hour``.
+
+    Rows come partitioned by key and hour.  Grouping pieces by their hour too,
+    which changes no group, saves another exchange.
+    """
+    hour = Window.partitionBy(key, "hour").orderBy(time_s)
     silent = F.col(time_s) - F.lag(time_s).over(hour)
     begins = F.when(silent.isNull() | (silent > gap_s), F.col(time_s))
-    marked = events.withColumn("_hour", floor_div(F.col(time_s), HOUR_S)).withColumn("_begins", begins)
+    marked = events.withColumn("hour", floor_div(F.col(time_s), HOUR_S)).withColumn("_begins", begins)
     # Only the times matter, so events of one second may come in any order.
-    return marked.withColumn("piece", F.max("_begins").over(hour)).drop("_hour", "_begins")
+    return marked.withColumn("piece", F.max("_begins").over(hour)).drop("_begins")
 
 
 def with_sessions(pieces: DataFrame, key: str, gap_s: int) -> DataFrame:

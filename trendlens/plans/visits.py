@@ -21,10 +21,10 @@ DAY_S = 86400
 def session_items_of(behavior: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` viewed items of every shopper session, with the session's first and last view."""
     views = item_views(behavior).groupBy("user_id", "ts_s", "item_id").agg(F.count(F.lit(1)).alias("c"))
-    items = with_pieces(views, "user_id", "ts_s", SILENCE_S).groupBy("user_id", "piece", "item_id").agg(
+    items = with_pieces(views, "user_id", "ts_s", SILENCE_S).groupBy("user_id", "hour", "piece", "item_id").agg(
         F.sum("c").alias("c"), F.max("ts_s").alias("last")
     )
-    pieces = items.groupBy("user_id", "piece").agg(F.max("last").alias("piece_end"))
+    pieces = items.groupBy("user_id", "hour", "piece").agg(F.max("last").alias("piece_end")).drop("hour")
     sessions = with_sessions(pieces, "user_id", SILENCE_S)
     counts = items.join(sessions, ["user_id", "piece"]).groupBy("user_id", "session", "item_id").agg(F.sum("c").alias("cnt"))
     ends = sessions.groupBy("user_id", "session").agg(F.max("piece_end").alias("session_end"))
@@ -42,9 +42,9 @@ def hot_items_sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_items_of(read_table(spark, base_dir, "user_behavior"))
 
 
-def _summed(rows: DataFrame, by: str, last: str, end: str) -> DataFrame:
+def _summed(rows: DataFrame, by: list[str], last: str, end: str) -> DataFrame:
     """Sum up the requests of each client and ``by``, with the time of the last one as ``end``."""
-    return rows.groupBy("ip", by).agg(
+    return rows.groupBy("ip", *by).agg(
         F.max(last).alias(end), F.sum("requests").alias("requests"),
         F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.min("low").alias("low"), F.max("high").alias("high"),
     )
@@ -63,12 +63,12 @@ def visit_pieces(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.min(request).alias("entry"), F.max(request).alias("exit"),
         F.min("url").alias("low"), F.max("url").alias("high"),
     )
-    return _summed(with_pieces(seconds, "ip", "ts_s", SILENCE_S), "piece", "ts_s", "piece_end")
+    return _summed(with_pieces(seconds, "ip", "ts_s", SILENCE_S), ["hour", "piece"], "ts_s", "piece_end").drop("hour")
 
 
 def joined_visits(pieces: DataFrame) -> DataFrame:
     """Site visits from their pieces; ``session`` is the time of a visit's first request."""
-    return _summed(with_sessions(pieces, "ip", SILENCE_S), "session", "piece_end", "session_end")
+    return _summed(with_sessions(pieces, "ip", SILENCE_S), ["session"], "piece_end", "session_end")
 
 
 def entries_exits_of(requests: DataFrame) -> DataFrame:
