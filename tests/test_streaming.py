@@ -210,6 +210,24 @@ def test_log_lines_are_read_by_one_query_that_sets_malformed_ones_aside(spark, t
         assert [tuple(r) for r in malformed] == [("one.log", 2, "broken")]
 
 
+def test_visits_keep_the_order_of_lines_and_store_no_line_offsets(spark, tmp_folder):
+    os.makedirs(tmp_folder + "/landing")
+    # Made-up requests of one second: only their order in the file tells the first from the last.
+    lines = [f"10.0.0.1 - - 02/03/2026:00:00:10 +0800 GET /{x}" for x in ("m", "z", *range(10), "a", "k")]
+    with open(tmp_folder + "/landing/one.log", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = {x for x in os.listdir(checkpoints) if x.startswith("rdd-")} if os.path.isdir(checkpoints) else set()
+    queries = jobs.start_visits(spark, tmp_folder + "/landing", tmp_folder + "/job", poll="0 seconds")
+    jobs.run_available(queries)
+    jobs.end_input(spark, tmp_folder + "/job", "text", "access")
+    jobs.run_available(queries)
+    jobs.stop(queries)
+    found = jobs.read_output(spark, tmp_folder + "/job", "visits", jobs.VISITS).select("requests", "first_url", "last_url").collect()
+    assert [tuple(r) for r in found] == [(14, "/m", "/k")]
+    assert {x for x in os.listdir(checkpoints) if x.startswith("rdd-")} <= before
+
+
 def test_a_request_is_counted_in_one_pane(spark, tmp_folder):
     land(tmp_folder + "/landing", [[ev(f"k{i}@{1000 + i}") for i in range(50)]])
     events = spark.readStream.schema(SCHEMA).parquet(tmp_folder + "/landing").withColumn("t", F.timestamp_seconds("ts_s"))

@@ -41,14 +41,8 @@ def read_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -
 MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Give split-local rows (file_path, file_name, block_start, pos and others, such as line) line numbers.
-
-    The per-split table (one row per file split) is checkpointed once to the
-    session's shared checkpoint folder; when its size is within
-    ``MAX_BROADCAST_SPLITS`` it is broadcast, so the lines themselves are
-    never shuffled.  A larger table is joined by a shuffle.
-    """
+def split_offsets(raw: DataFrame) -> DataFrame:
+    """Lines before each file split (``offset``) and the ``pos`` of its first line, one row per split."""
     splits = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
     )
@@ -57,16 +51,31 @@ def number_lines(raw: DataFrame) -> DataFrame:
         .orderBy("block_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    splits = splits.select(
+    return splits.select(
         "file_path",
         "block_start",
         "first_pos",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
-    ).checkpoint(eager=True)
-    small = splits.count() <= MAX_BROADCAST_SPLITS
-    offsets = F.broadcast(splits) if small else splits
+    )
+
+
+def with_line_numbers(raw: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Replace the place of split-local rows by ``line_no``, given the ``split_offsets`` of all lines."""
     return raw.join(offsets, ["file_path", "block_start"]).select(
         "file_name",
         (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
         *[c for c in raw.columns if c not in ("file_path", "file_name", "block_start", "pos")],
     )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give split-local rows (file_path, file_name, block_start, pos and others, such as line) line numbers.
+
+    The per-split table (one row per file split) is checkpointed once to the
+    session's shared checkpoint folder; when its size is within
+    ``MAX_BROADCAST_SPLITS`` it is broadcast, so the lines themselves are
+    never shuffled.  A larger table is joined by a shuffle.
+    """
+    splits = split_offsets(raw).checkpoint(eager=True)
+    small = splits.count() <= MAX_BROADCAST_SPLITS
+    return with_line_numbers(raw, F.broadcast(splits) if small else splits)

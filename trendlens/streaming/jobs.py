@@ -24,7 +24,7 @@ from trendlens.operators.reports import item_reports, page_reports
 from trendlens.operators.windows import ITEM_HOUR, PAGE_TEN_MINUTES, SlidingWindow
 from trendlens.sources.access_feed import parse_access_lines
 from trendlens.sources.behavior_feed import LENIENT, behavior_events, parse_behavior_lines
-from trendlens.sources.text_lines import number_lines
+from trendlens.sources.text_lines import split_offsets, with_line_numbers
 from trendlens.sources.views import register_behavior_view
 from trendlens.streaming.carts import WaitingCarts, for_abandoned_carts
 from trendlens.streaming.panes import ClosedWindows, batch_panes, for_closed_windows, pane_counts
@@ -388,7 +388,8 @@ def start_abandoned_carts(spark, landing, work_dir, files_per_trigger=None, poll
 
 
 def _start_lines(
-    lines: DataFrame, layout: Layout, name: str, parse: Callable[[DataFrame], DataFrame], quarantine: str, fn: Sink | None = None
+    lines: DataFrame, layout: Layout, name: str, parse: Callable[[DataFrame], DataFrame], quarantine: str, fn: Sink | None = None,
+    numbered: bool = False,
 ) -> StreamingQuery:
     """Parse every micro-batch of lines once, set malformed lines aside and hand the valid ones to ``fn``.
 
@@ -396,6 +397,9 @@ def _start_lines(
     batch is exact.  Lines keep their place in the file while they are parsed,
     so one pass over the files serves numbers, quarantine and ``fn``.  The
     quarantine is written per batch id, so replays overwrite.
+
+    ``fn`` gets the line numbers only with ``numbered``.  Otherwise ``line_no``
+    is the place of a line in its file, which has the same order.
     """
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -406,11 +410,14 @@ def _start_lines(
         text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
         parsed = parsed.select("line_no.*", text, *others).persist()
         try:
-            numbered = number_lines(parsed)
-            malformed = numbered.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-            write_batch(malformed, layout.path(quarantine), batch_id)
+            # One row per file split of the batch, whose files the stream has listed one by one already.
+            offsets = F.broadcast(split_offsets(parsed))
+            malformed = with_line_numbers(parsed.where(F.col("reason").isNotNull()), offsets)
+            write_batch(malformed.select("file_name", "line_no", "line", "reason"), layout.path(quarantine), batch_id)
             if fn is not None:
-                fn(numbered.where(F.col("reason").isNull()), batch_id)
+                valid = parsed.where(F.col("reason").isNull())
+                in_order = F.struct("block_start", "pos")
+                fn(with_line_numbers(valid, offsets) if numbered else valid.withColumn("line_no", in_order), batch_id)
         finally:
             parsed.unpersist()
 
@@ -430,7 +437,8 @@ def start_access_ingest(spark, landing, work_dir, files_per_trigger=None, poll:
     def write(requests: DataFrame, batch_id: int) -> None:
         write_batch(_typed_requests(requests), layout.path("access_typed"), batch_id)
 
-    return [_start_lines(text_file_stream(spark, landing, files_per_trigger), layout, "access", parse_access_lines, "access", write)]
+    lines = text_file_stream(spark, landing, files_per_trigger)
+    return [_start_lines(lines, layout, "access", parse_access_lines, "access", write, numbered=True)]
 
 
 # --- access-log jobs --------------------------------------------------------------
